@@ -26,11 +26,12 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     return latest_per_key(bars, ["ticker", "trade_date"], order)
 
 
-def rename_bars(bars: DataFrame) -> DataFrame:
+def rename_bars(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged price columns; ``keep`` carries further raw columns along."""
     return bars.select(
         F.col("open").alias("open_price"), F.col("high").alias("high_price"),
         F.col("low").alias("low_price"), F.col("close").alias("close_price"),
-        "volume", "dividends", "stock_splits", "ticker", "trade_date")
+        "volume", "dividends", "stock_splits", "ticker", "trade_date", *keep)
 
 
 def stage_prices(bars: DataFrame) -> DataFrame:
@@ -49,12 +50,12 @@ def latest_snapshots(payloads: DataFrame) -> DataFrame:
     return latest_per_key(records, ["ticker", "snapshot_date"], order)
 
 
-def company_columns(records: DataFrame) -> DataFrame:
-    """Typed staged company columns of parsed records."""
+def company_columns(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed staged company columns of parsed records; ``keep`` carries further columns along."""
     rec = F.col(PARSED)
     cols = [field(rec, key, kind).alias(name) for name, key, kind in STAGED_COMPANY_FIELDS]
     cols += [F.col("snapshot_date"), field(rec, "currency", "text").alias("currency"), F.col("ticker")]
-    return records.select(*cols)
+    return records.select(*cols, *keep)
 
 
 def stage_company(payloads: DataFrame) -> DataFrame:
@@ -108,11 +109,12 @@ def latest_articles(keyed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["ticker", "article_id"], order)
 
 
-def rename_news(articles: DataFrame) -> DataFrame:
+def rename_news(articles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged news columns; ``keep`` carries further raw columns along."""
     return articles.select(
         "ticker", F.col("title").alias("headline"), F.col("link").alias("source_link"),
         F.col("published").cast("timestamp_ntz").alias("published_at"),
-        F.col("source").alias("source_name"), "article_id", "summary")
+        F.col("source").alias("source_name"), "article_id", "summary", *keep)
 
 
 def stage_news(items: DataFrame) -> DataFrame:

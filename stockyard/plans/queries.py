@@ -201,3 +201,142 @@ def latest_data_date(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "dt", "F", "DataFrame",
                                                                      "SparkSession", "utc_date"}]
+
+
+# ---- planning, layout and monitoring -------------------------------------------------------------------------
+
+def price_refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.planning import last_loaded, plan_price_refresh
+
+    return plan_price_refresh(_t(spark, root, "universe"), last_loaded(_t(spark, root, "price_bars")), AS_OF)
+
+
+def last_loaded_date_from_files(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.sources.paths import last_loaded_date
+
+    return last_loaded_date(_t(spark, root, "bronze_files"))
+
+
+def bronze_partition_columns(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.sources.paths import bronze_partition_columns as partition_columns
+
+    return partition_columns(_t(spark, root, "bronze_files"))
+
+
+def audit_partition_layout(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.sources.paths import audit_partition_layout as audit
+
+    return audit(_t(spark, root, "bronze_files"))
+
+
+def completeness_check(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.monitoring import completeness_check as check
+
+    return check(_t(spark, root, "universe"), _t(spark, root, "statement_wide"),
+                 parse_feed_items(_t(spark, root, "news_feeds")), _t(spark, root, "price_bars"))
+
+
+def _status(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.monitoring import source_status
+
+    wide = _t(spark, root, "statement_wide")
+    return source_status(_t(spark, root, "universe"), _t(spark, root, "price_bars"),
+                         _t(spark, root, "company_payloads"), _t(spark, root, "news_items"),
+                         reshape.unpivot_statement(wide), wide, AS_OF)
+
+
+def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.monitoring import ingestion_summary as summary
+
+    return summary(_status(spark, root))
+
+
+def universe_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.monitoring import LANDED_SOURCES, universe_mismatch as mismatch
+
+    return mismatch(_t(spark, root, "universe"), {n: _t(spark, root, n) for n in LANDED_SOURCES})
+
+
+def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.monitoring import price_revisions as revisions
+
+    return revisions(_t(spark, root, "price_bars"))
+
+
+def news_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.monitoring import news_coverage_daily as coverage
+
+    return coverage(stage_news(spark, root))
+
+
+def late_bars_lost_by_high_water(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.replay import first_fetch, high_water_losses
+
+    bars = _t(spark, root, "price_bars")
+    order = [F.col("fetched_at").desc()] + [F.col(c).desc_nulls_last() for c in staging.PRICE_VALUES]
+    staged_cols = [F.col("open").alias("open_price"), F.col("high").alias("high_price"),
+                   F.col("low").alias("low_price"), F.col("close").alias("close_price"), "volume", "dividends",
+                   "stock_splits", "ticker", "trade_date"]
+    lost = high_water_losses(bars, ["ticker", "trade_date"], "trade_date", order, staged_cols)
+    return (lost.join(first_fetch(bars, ["ticker", "trade_date"]), on=["ticker", "trade_date"], how="left")
+                .select("ticker", "trade_date", "first_fetched_at", "reason"))
+
+
+def late_news_lost_by_high_water(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.replay import first_fetch, high_water_losses
+
+    items = _t(spark, root, "news_items")
+    keyed = staging.news_keyed(items)
+    order = ([F.col("fetched_at").desc(), F.col("published").desc()]
+             + [F.col(c).desc_nulls_last() for c in staging.NEWS_VALUES])
+    staged_cols = ["ticker", F.col("title").alias("headline"), F.col("link").alias("source_link"),
+                   F.col("published").cast("timestamp_ntz").alias("published_at"),
+                   F.col("source").alias("source_name"), "article_id", "summary"]
+    lost = high_water_losses(keyed, ["ticker", "article_id"], "published_at", order, staged_cols)
+    all_rows = items.withColumn("article_id", F.coalesce("id", "link"))
+    return (lost.join(first_fetch(all_rows, ["ticker", "article_id"]), on=["ticker", "article_id"], how="left")
+                .select("ticker", "article_id", "published_at", "first_fetched_at", "reason"))
+
+
+# ---- table assertions ----------------------------------------------------------------------------------------
+
+def asserted_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The staged, intermediate and mart tables the table assertions run over."""
+    metrics = company_metrics(spark, root)
+    pivot = financials_pivot(spark, root)
+    return {
+        "stage_prices": stage_prices(spark, root), "stage_company": stage_company(spark, root),
+        "stage_financials": stage_financials(spark, root), "stage_news": stage_news(spark, root),
+        "company_metrics": metrics, "financials_pivot": pivot,
+        "company_mart": marts.company_mart(metrics), "health_score_mart": marts.health_score_mart(metrics, pivot),
+    }
+
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.assertions import not_null_violations as check
+
+    return check(asserted_tables(spark, root))
+
+
+def key_uniqueness_violations(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.assertions import key_uniqueness_violations as check
+
+    return check(asserted_tables(spark, root))
+
+
+def range_warnings(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.assertions import range_warnings as check
+
+    return check(asserted_tables(spark, root))
+
+
+def health_label_violations(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.assertions import health_label_violations as check
+
+    return check(health_score_mart(spark, root))
+
+
+def table_assertions_report(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.operators.assertions import assertion_report
+
+    return assertion_report(asserted_tables(spark, root))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from stockyard.operators.windows import latest_per_key
@@ -56,19 +56,26 @@ def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str]) ->
 
 
 def merge_partitions(new: DataFrame, root: str, partition_cols: Sequence[str], key_cols: Sequence[str],
-                     order: Sequence[Column], schema: StructType) -> None:
+                     order: Sequence[Column], schema: StructType, keys_may_move: bool = False) -> None:
     """Merge ``new`` into the touched partitions of the store at ``root``.
 
     Existing rows of the touched partitions are combined with the new rows; per key the row that comes first in
     ``order`` survives (new and old compete on equal terms, so replaying a batch changes nothing). Only touched
-    partitions are rewritten.
+    partitions are rewritten. With ``keys_may_move`` (the partition does not follow from the key) the
+    partitions currently holding the new rows' keys are found from the key columns and rewritten too.
     """
+    from stockyard.operators.incremental import key_semi_join
+
     spark = new.sparkSession
     existing = read_store(spark, root, schema)
     columns = [f.name for f in schema.fields]
     merged = new.select(*columns)
     if existing is not None:
-        touched = new.select(*partition_cols).distinct()
+        touched = new.select(*partition_cols)
+        if keys_may_move:
+            homes = key_semi_join(existing.select(*key_cols, *partition_cols), new, key_cols)
+            touched = touched.unionByName(homes.select(*partition_cols))
+        touched = touched.distinct()
         old = existing.join(touched, on=list(partition_cols), how="left_semi").select(*columns)
         merged = merged.unionByName(old)
     survivors = latest_per_key(merged, key_cols, order)
@@ -108,3 +115,37 @@ def write_quarantine(bad: DataFrame, root: str, schema: StructType,
         touched = new.select(*partition_cols).distinct()
         old = existing.join(touched, on=list(partition_cols), how="left_semi").select(*columns)
     write_partitions(append_distinct(old, new), root, partition_cols)
+
+
+PART = "__part"
+
+
+def upsert_partitions(delta: DataFrame, root: str, part: Column, keys: Sequence[str], schema: StructType) -> None:
+    """Upsert ``delta`` by key into a table partitioned by the derived column ``part`` (for example the month
+    of a date): delta rows replace stored rows of the same key, other rows stay, and only partitions the
+    delta touches are read and rewritten. ``schema`` is the table's schema without the partition column.
+
+    A key can move between partitions when the partition comes from a non-key column (a re-dated article):
+    the partitions where the delta's keys live now are found from the key columns alone and rewritten too.
+    """
+    from stockyard.operators.incremental import key_semi_join, upsert_by_key
+
+    spark = delta.sparkSession
+    columns = [f.name for f in schema.fields]
+    new = delta.select(*columns).withColumn(PART, part)
+    full_schema = StructType(schema.fields + [StructField(PART, StringType(), True)])
+    existing = read_store(spark, root, full_schema)
+    merged = new
+    if existing is not None:
+        homes = key_semi_join(existing.select(*keys, PART), new.select(*keys), keys).select(PART)
+        touched = new.select(PART).unionByName(homes).distinct()
+        old = existing.join(touched, on=PART, how="left_semi")
+        merged = upsert_by_key(old.select(*columns, PART), new, keys)
+    write_partitions(merged, root, [PART])
+
+
+def read_partitioned_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
+    """A table written by ``upsert_partitions``, without its partition column; None before the first write."""
+    full_schema = StructType(schema.fields + [StructField(PART, StringType(), True)])
+    store = read_store(spark, root, full_schema)
+    return None if store is None else store.select(*[f.name for f in schema.fields])
