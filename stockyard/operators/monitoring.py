@@ -143,10 +143,13 @@ def universe_mismatch(universe: DataFrame, landed: dict[str, DataFrame]) -> Data
 def price_revisions(bars: DataFrame) -> DataFrame:
     """Bars that landed more than once with different values: version count, first and last close and fetch."""
     values = F.struct(*[F.col(c) for c in ("open", "high", "low", "close", "volume", "dividends", "stock_splits")])
+    # Rows tied on fetch time resolve to a present close, then the larger one.
+    close0 = F.coalesce(F.col("close"), F.lit(0.0))
     return (bars.groupBy("ticker", "trade_date")
                 .agg(F.count_distinct(values).alias("versions"),
-                     F.min_by("close", F.struct("fetched_at", "close")).alias("first_close"),
-                     F.max_by("close", F.struct("fetched_at", "close")).alias("last_close"),
+                     F.min_by("close", F.struct("fetched_at", F.col("close").isNull(), close0)).alias("first_close"),
+                     F.max_by("close", F.struct("fetched_at", F.col("close").isNotNull(), close0))
+                      .alias("last_close"),
                      F.min("fetched_at").alias("first_fetched_at"),
                      F.max("fetched_at").alias("last_fetched_at"))
                 .where(F.col("versions") >= 2))

@@ -54,12 +54,17 @@ def _year(column: str) -> Column:
     return F.col(column).cast("string")
 
 
+# The chains keep their raw stores in the day layout: one folder per calendar day for all tickers.
+STORE_LAYOUT = "day"
+
+
 def layout_ok(spark: SparkSession, store: str, log: RunLog, dataset: str) -> bool:
     """Audit a raw store before landing into it; a missing store is a first run."""
     if not path_exists(spark, store):
         log.add("audit", dataset, 0, "first run")
         return True
-    violations = audit_partition_layout(list_files(spark, store)).count()
+    keys = landing.LAYOUTS[STORE_LAYOUT] if dataset != "financials" else landing.STATEMENT_PARTITIONS
+    violations = audit_partition_layout(list_files(spark, store), {dataset: keys}).count()
     log.add("audit", dataset, violations, "blocked" if violations else "ok")
     return violations == 0
 
@@ -109,8 +114,8 @@ def run_prices_company(spark: SparkSession, warehouse: str, bars: DataFrame, pay
     configured_payloads = landing.restrict_to_universe(payloads, universe)
 
     if layout_ok(spark, f"{bronze}/stock_prices", log, "stock_prices"):
-        landing.land_price_bars(bars, universe, f"{bronze}/stock_prices")
-        log.add("land", "stock_prices", None, "bars landed by ticker and trade day")
+        landing.land_price_bars(bars, universe, f"{bronze}/stock_prices", STORE_LAYOUT)
+        log.add("land", "stock_prices", None, "bars landed by trade day")
         stale = quality.price_freshness(configured_bars).where(F.col("stale")).select(*quality.PRICE_BATCH)
         batches = quality.price_batches(configured_bars)
         stale_rows = (batches.join(stale, on=list(quality.PRICE_BATCH), how="left_semi")
@@ -126,7 +131,7 @@ def run_prices_company(spark: SparkSession, warehouse: str, bars: DataFrame, pay
         _quarantine(dated, qroot, log, "yahoo_finance")
 
     if layout_ok(spark, f"{bronze}/company_info", log, "company_info"):
-        landing.land_company_snapshots(payloads, universe, f"{bronze}/company_info")
+        landing.land_company_snapshots(payloads, universe, f"{bronze}/company_info", STORE_LAYOUT)
         log.add("land", "company_info", None, "records landed by ticker and fetch day")
         bad = quality.company_bad_rows(configured_payloads, quarantined_at).withColumn("quarantine_date",
                                                                                       F.lit(as_of))
@@ -281,7 +286,7 @@ def run_news(spark: SparkSession, warehouse: str, feeds: DataFrame, landed_items
     if not path_exists(spark, store):
         # Articles landed by earlier runs seed the store and the staged table.
         seed = landing.restrict_to_universe(landed_items, universe).withColumn("source", F.col("source"))
-        landing.land_news_items(seed.drop("source"), universe, store)
+        landing.land_news_items(seed.drop("source"), universe, store, STORE_LAYOUT)
         staged_seed = staging.stage_news(seed)
         upsert_partitions(staged_seed, stg_path, _month("published_at"), ["ticker", "article_id"],
                           staged_seed.schema)
@@ -293,7 +298,7 @@ def run_news(spark: SparkSession, warehouse: str, feeds: DataFrame, landed_items
         without, on="ticker", how="left_anti").count()
     log.add("fetch", "news_feeds", empty, "configured tickers whose feeds had no items")
     if layout_ok(spark, store, log, "news"):
-        landing.land_news_items(items, universe, store)
+        landing.land_news_items(items, universe, store, STORE_LAYOUT)
         log.add("land", "news", None, "items merged into ticker and publication-day partitions")
     fetched = configured.select(*quality.NEWS_COLUMNS)
     bad = quality.news_bad_rows(fetched, quarantined_at).withColumn("quarantine_date",

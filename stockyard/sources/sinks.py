@@ -47,16 +47,22 @@ def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame
         return None
 
 
-def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str]) -> None:
-    """Replace the partitions present in ``df`` and leave all others alone. Empty input writes nothing."""
+def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = ()) -> None:
+    """Replace the partitions present in ``df`` and leave all others alone. Empty input writes nothing.
+
+    Rows are range-partitioned on the partition columns and then ``sort_cols``, so a large partition is
+    spread over several tasks (several files, each sorted), while a small one is written by one task.
+    """
     if df.isEmpty():
         return
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    order = [*partition_cols, *[c for c in sort_cols if c not in partition_cols]]
+    (df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(root))
 
 
 def merge_partitions(new: DataFrame, root: str, partition_cols: Sequence[str], key_cols: Sequence[str],
-                     order: Sequence[Column], schema: StructType, keys_may_move: bool = False) -> None:
+                     order: Sequence[Column], schema: StructType, keys_may_move: bool = False,
+                     sort_cols: Sequence[str] = ()) -> None:
     """Merge ``new`` into the touched partitions of the store at ``root``.
 
     Existing rows of the touched partitions are combined with the new rows; per key the row that comes first in
@@ -79,7 +85,7 @@ def merge_partitions(new: DataFrame, root: str, partition_cols: Sequence[str], k
         old = existing.join(touched, on=list(partition_cols), how="left_semi").select(*columns)
         merged = merged.unionByName(old)
     survivors = latest_per_key(merged, key_cols, order)
-    write_partitions(survivors, root, partition_cols)
+    write_partitions(survivors, root, partition_cols, sort_cols)
 
 
 def date_partition_columns(date_col: str) -> list[Column]:

@@ -42,17 +42,53 @@ def scan_union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def read_drifting_tree(spark: SparkSession, files_by_schema: dict[str, Sequence[str]],
-                       base_path: str) -> DataFrame:
-    """Read a raw tree whose files drift in columns and numeric types.
-
-    ``files_by_schema`` groups file paths whose Parquet schemas agree (a key per shape, for instance the
-    schema's JSON). Each group is read on its own, so Spark never has to merge conflicting footers, and the
-    groups are aligned by column name: missing columns are NULL, INT and BIGINT widen to DOUBLE where shapes
-    disagree. Partition folders under ``base_path`` become columns of every group.
+def file_schemas(listing: DataFrame) -> DataFrame:
+    """(path, schema) for every Parquet file of a listing, read from the file footers inside Spark tasks.
+
+    ``listing`` holds absolute ``path`` values. Only footers are read, in parallel, with pyarrow.
+    """
+    schema_out = "path string, schema string"
+
+    def footers(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            rows = []
+            for path in batch["path"]:
+                fs, inner = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+                with fs.open_input_file(inner) as handle:
+                    arrow_schema = pq.read_schema(handle)
+                fields = [f"{f.name}:{f.type}" for f in arrow_schema]
+                rows.append((path, ",".join(fields)))
+            yield pd.DataFrame(rows, columns=["path", "schema"])
+
+    files = listing.where(F.col("path").endswith(".parquet")).select("path")
+    return files.mapInPandas(footers, schema_out)
+
+
+def read_drifting_tree(spark: SparkSession, root: str, partition_keys: Sequence[str] = ()) -> DataFrame:
+    """Read a raw Parquet tree whose files drift in columns and numeric types, aligned by column name.
+
+    Footers are read in parallel and files are grouped by schema; each group is read on its own (so Spark
+    never merges conflicting footers) and the groups are unioned by name: absent columns are NULL and numeric
+    types widen (BIGINT and DOUBLE become DOUBLE). ``key=value`` folders named in ``partition_keys`` become
+    text columns, so a key such as ``0050`` keeps its leading zero.
     """
-    frames = [spark.read.option("basePath", base_path).parquet(*paths)
-              for paths in files_by_schema.values() if paths]
+    from pyspark.sql.types import StringType, StructField
+
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+               .select(F.regexp_replace("path", "^file:", "").alias("path")))
+    groups = (file_schemas(listing).groupBy("schema")
+              .agg(F.collect_list("path").alias("paths")).collect())
+    frames = []
+    for group in groups:
+        paths = sorted(group["paths"])
+        file_schema = spark.read.parquet(paths[0]).schema
+        parts = [StructField(k, StringType(), True) for k in partition_keys if k not in file_schema.names]
+        full = StructType(file_schema.fields + parts)
+        frames.append(spark.read.schema(full).option("basePath", root).parquet(*paths))
     return scan_union_by_name(frames)
 
 
