@@ -51,12 +51,15 @@ def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], so
     """Replace the partitions present in ``df`` and leave all others alone. Empty input writes nothing.
 
     Rows are range-partitioned on the partition columns and then ``sort_cols``, so a large partition is
-    spread over several tasks (several files, each sorted), while a small one is written by one task.
+    spread over several tasks (several files, each sorted), while a small one is written by one task. The
+    number of writing tasks is the session's shuffle partition count, stated explicitly so that adaptive
+    execution does not merge many small output partitions into one writing task.
     """
     if df.isEmpty():
         return
     order = [*partition_cols, *[c for c in sort_cols if c not in partition_cols]]
-    (df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (df.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(root))
 
 
