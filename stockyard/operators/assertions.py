@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.operators.scoring import HEALTH_LABELS, MODERATE_MIN, STRONG_MIN
@@ -111,27 +111,53 @@ def health_label_violations(scores: DataFrame) -> DataFrame:
                                             F.lit("label_matches_score").alias("assertion"))))
 
 
+def _accepted_fail() -> Column:
+    label = F.col("health_label")
+    return label.isNotNull() & ~label.isin(*HEALTH_LABELS)
+
+
+def _band_fail() -> Column:
+    label, score = F.col("health_label"), F.col("total_score")
+    band = (F.when(score >= STRONG_MIN, F.lit("Strong")).when(score >= MODERATE_MIN, F.lit("Moderate"))
+             .otherwise(F.lit("Weak")))
+    return label.isNotNull() & score.isNotNull() & (label != band)
+
+
 def assertion_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All table assertions in one report: assertion, table, column(s), violations, severity and status."""
-    nn = not_null_violations(tables).select(
-        F.lit("not_null").alias("assertion"), "table_name", "column_name", "violations",
-        F.lit("error").alias("severity"), "status")
+    """All table assertions in one report: assertion, table, column(s), violations, severity and status.
+
+    Each table is scanned once for its not-null, range and label counts (one aggregation) and once per key
+    assertion (a grouped count), instead of once per assertion.
+    """
+    parts = []
+    names = list(dict.fromkeys([t for t, _ in NOT_NULL_ASSERTIONS] + [t for t, *_ in KEY_ASSERTIONS]
+                               + [t for t, *_ in RANGE_ASSERTIONS]))
+    for table in names:
+        specs = []  # (assertion, column label, severity, count expression)
+        for t, columns in NOT_NULL_ASSERTIONS:
+            if t == table:
+                specs += [("not_null", c, "error", F.count_if(F.col(c).isNull())) for c in columns]
+        for t, column, low, high in RANGE_ASSERTIONS:
+            if t == table:
+                c = F.col(column).cast("double")
+                outside = c.isNotNull() & (F.isnan(c) | (c < F.lit(low)) | (c > F.lit(high)))
+                specs.append(("accepted_range", column, "warn", F.count_if(outside)))
+        if table == "health_score_mart":
+            specs += [("accepted_values", "health_label", "error", F.count_if(_accepted_fail())),
+                      ("label_matches_score", "health_label", "error", F.count_if(_band_fail()))]
+        if specs:
+            counts = tables[table].agg(*[expr.cast("long").alias(f"__a{i}") for i, (*_, expr) in enumerate(specs)])
+            rows = F.array(*[F.struct(F.lit(a).alias("assertion"), F.lit(col).alias("column_name"),
+                                      F.col(f"__a{i}").alias("violations"), F.lit(sev).alias("severity"))
+                             for i, (a, col, sev, _) in enumerate(specs)])
+            parts.append(counts.select(F.inline(rows)).withColumn("table_name", F.lit(table)))
     keys = key_uniqueness_violations(tables).select(
         F.when(F.col("key_columns").contains(","), F.lit("unique_combination")).otherwise(F.lit("unique"))
-         .alias("assertion"), "table_name", F.col("key_columns").alias("column_name"), "violations",
-        F.lit("error").alias("severity"), "status")
-    ranges = range_warnings(tables).select(
-        F.lit("accepted_range").alias("assertion"), "table_name", "column_name", "violations",
-        F.lit("warn").alias("severity"), "status")
-    labels = health_label_violations(tables["health_score_mart"])
-    label_rows = None
-    for name in ("accepted_values", "label_matches_score"):
-        part = (labels.where(F.col("assertion") == name).agg(F.count(F.lit(1)).cast("long").alias("violations"))
-                .select(F.lit(name).alias("assertion"), F.lit("health_score_mart").alias("table_name"),
-                        F.lit("health_label").alias("column_name"), "violations",
-                        F.lit("error").alias("severity"), _status(F.col("violations"), "error").alias("status")))
-        label_rows = part if label_rows is None else label_rows.unionByName(part)
-    return nn.unionByName(keys).unionByName(ranges).unionByName(label_rows).select(*REPORT_COLUMNS)
+         .alias("assertion"), F.col("key_columns").alias("column_name"), "violations",
+        F.lit("error").alias("severity"), "table_name")
+    out = reduce(lambda a, b: a.unionByName(b), parts + [keys])
+    status = F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    return out.withColumn("status", status).select(*REPORT_COLUMNS)
 
 
 @dataclass(frozen=True)

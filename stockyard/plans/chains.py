@@ -97,6 +97,15 @@ def _assert(tables: dict[str, DataFrame], gold: str, log: RunLog) -> None:
             f"{verdict.errors} failing errors, {verdict.warnings} warnings")
 
 
+# Company history is stored in a fixed number of ticker buckets, so a run rewrites at most that many small
+# partitions however many tickers change.
+HISTORY_BUCKETS = 64
+
+
+def history_bucket() -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(HISTORY_BUCKETS)).cast("string")
+
+
 def new_suffix() -> str:
     import uuid
 
@@ -166,7 +175,7 @@ def run_prices_company(spark: SparkSession, warehouse: str, bars: DataFrame, pay
     changes = incremental.scd2_changes(history, stg_company, F.lit(as_of.isoformat()).cast("timestamp_ntz"))
     n = changes.count()
     if n:
-        upsert_partitions(changes, history_path, F.col("ticker"), ["ticker", "valid_from"], history_schema)
+        upsert_partitions(changes, history_path, history_bucket(), ["ticker", "valid_from"], history_schema)
     log.add("history", "company_scd", n, "versions opened or closed")
 
     stored = {
