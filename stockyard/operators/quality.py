@@ -350,3 +350,34 @@ def quarantine_stale_batches(bars: DataFrame, items: DataFrame, long: DataFrame,
                    F.lit(as_of).alias("quarantine_date")))
     out = prices.unionByName(news).unionByName(fin)
     return out.withColumn("failed_expectation", F.lit("freshness")).select(*STALE_COLUMNS)
+
+
+# ---- gating --------------------------------------------------------------------------------------------------
+
+def gate_batches(df: DataFrame, verdict: DataFrame, batch: Sequence[str], mode: str = "observe") -> DataFrame:
+    """Rows allowed to land. ``enforce`` keeps only rows of passing batches; ``observe`` keeps every row (the
+    rejects are copied to quarantine separately). One batch's failure never holds back another batch."""
+    if mode == "observe":
+        return df
+    if mode != "enforce":
+        raise ValueError(f"unknown gating mode {mode!r}")
+    passed = verdict.where(F.col("passed")).select(*batch)
+    return df.join(passed, on=list(batch), how="left_semi")
+
+
+def stale_batch_rows(df: DataFrame, freshness: DataFrame, batch: Sequence[str], column: str, source: str,
+                     quarantined_at: dt.datetime) -> DataFrame:
+    """Every row of a stale batch, rejected whole as 'freshness' and blamed on ``column``."""
+    stale = freshness.where(F.col("stale")).select(*batch)
+    stamp = F.lit(quarantined_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return (df.join(stale, on=list(batch), how="left_semi")
+              .withColumn("failed_expectation", F.lit("freshness"))
+              .withColumn("failed_column", F.lit(column))
+              .withColumn("source", F.lit(source))
+              .withColumn("quarantined_at", stamp))
+
+
+def fresh_batch_rows(df: DataFrame, freshness: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """Rows of batches that are not stale; only these go through the rule suite."""
+    stale = freshness.where(F.col("stale")).select(*batch)
+    return df.join(stale, on=list(batch), how="left_anti")

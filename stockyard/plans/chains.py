@@ -30,6 +30,7 @@ from stockyard.sources.sinks import (
 )
 
 RUN_LOG_SCHEMA = "step string, table_name string, rows bigint, note string"
+QUARANTINE_META = ("failed_expectation", "failed_column", "source", "quarantined_at")
 
 
 class RunLog:
@@ -125,14 +126,11 @@ def run_prices_company(spark: SparkSession, warehouse: str, bars: DataFrame, pay
     if layout_ok(spark, f"{bronze}/stock_prices", log, "stock_prices"):
         landing.land_price_bars(bars, universe, f"{bronze}/stock_prices", STORE_LAYOUT)
         log.add("land", "stock_prices", None, "bars landed by trade day")
-        stale = quality.price_freshness(configured_bars).where(F.col("stale")).select(*quality.PRICE_BATCH)
+        freshness = quality.price_freshness(configured_bars)
         batches = quality.price_batches(configured_bars)
-        stale_rows = (batches.join(stale, on=list(quality.PRICE_BATCH), how="left_semi")
-                      .select(*quality.PRICE_COLUMNS)
-                      .withColumn("failed_expectation", F.lit("freshness"))
-                      .withColumn("failed_column", F.lit("index")).withColumn("source", F.lit("yahoo_finance"))
-                      .withColumn("quarantined_at", F.lit(quarantined_at.isoformat(" ")).cast("timestamp_ntz")))
-        checked = batches.join(stale, on=list(quality.PRICE_BATCH), how="left_anti").drop("batch_date")
+        stale_rows = quality.stale_batch_rows(batches, freshness, quality.PRICE_BATCH, "index", "yahoo_finance",
+                                              quarantined_at).select(*quality.PRICE_COLUMNS, *QUARANTINE_META)
+        checked = quality.fresh_batch_rows(batches, freshness, quality.PRICE_BATCH).drop("batch_date")
         bad = quality.price_bad_rows(checked, quarantined_at)
         dated = (bad.unionByName(stale_rows).withColumn("batch_date", F.to_date("fetched_at"))
                  .join(batches.groupBy(*quality.PRICE_BATCH).agg(F.max("trade_date").alias("quarantine_date")),

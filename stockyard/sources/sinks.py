@@ -47,6 +47,9 @@ def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame
         return None
 
 
+_SPREAD = "__spread"
+
+
 def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = ()) -> None:
     """Replace the partitions present in ``df`` and leave all others alone. Empty input writes nothing.
 
@@ -59,7 +62,11 @@ def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], so
         return
     order = [*partition_cols, *[c for c in sort_cols if c not in partition_cols]]
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (df.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.mode("overwrite")
+    # A hash of the whole row ends the range key, so even a single hot partition value (one ticker's day holding
+    # a large share of the rows) is split over several writing tasks, the same way on every retry.
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias(_SPREAD)
+    ranged = df.select("*", spread).repartitionByRange(tasks, *order, _SPREAD)
+    (ranged.sortWithinPartitions(*order, _SPREAD).drop(_SPREAD).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(root))
 
 

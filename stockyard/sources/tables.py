@@ -108,3 +108,17 @@ def restrict_to_universe(df: DataFrame, universe: DataFrame, column: str = "tick
     """Rows whose ticker equals a configured ticker exactly; a ticker listed twice does not repeat rows."""
     configured = universe.select(F.col("ticker").alias(column)).where(F.col(column).isNotNull())
     return df.join(configured, on=column, how="left_semi")
+
+
+def register_bronze_views(spark: SparkSession, bronze_root: str, schemas: dict[str, StructType]) -> list[str]:
+    """Publish each raw dataset found under ``bronze_root`` (``stock_prices``, ``news``, ``company_info``,
+    ``financials``, ...) as a temporary view of the same name, replacing older views; missing datasets are
+    skipped. Partition folders are typed by the given schemas, so ticker text is never read as a number."""
+    from stockyard.sources.sinks import read_store
+
+    published = {}
+    for name, schema in schemas.items():
+        store = read_store(spark, f"{bronze_root.rstrip('/')}/{name}", schema)
+        if store is not None:
+            published[name] = store
+    return register_views(spark, published)
