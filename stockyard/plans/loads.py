@@ -55,6 +55,7 @@ def incremental_load(spark: SparkSession, root: str, staged_first: DataFrame, st
 
 
 def incremental_prices_load(spark: SparkSession, root: str) -> DataFrame:
+    """Staged prices after a second strict table-wide high-water load."""
     bars = _t(spark, root, "price_bars")
     return incremental_load(spark, new_work_dir(spark, "stg_stock_prices"),
                             staging.stage_prices(_before_cutoff(bars)), staging.stage_prices(bars),
@@ -62,6 +63,7 @@ def incremental_prices_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_prices_load_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Staged prices after a second load with a per-ticker high-water mark."""
     bars = _t(spark, root, "price_bars")
     return incremental_load(spark, new_work_dir(spark, "stg_stock_prices"),
                             staging.stage_prices(_before_cutoff(bars)), staging.stage_prices(bars),
@@ -69,6 +71,7 @@ def incremental_prices_load_per_ticker(spark: SparkSession, root: str) -> DataFr
 
 
 def incremental_news_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Staged news after a second strict high-water load on publication time."""
     items = _t(spark, root, "news_items")
     return incremental_load(spark, new_work_dir(spark, "stg_news"),
                             staging.stage_news(_before_cutoff(items)), staging.stage_news(items),
@@ -76,6 +79,7 @@ def incremental_news_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_company_load(spark: SparkSession, root: str) -> DataFrame:
+    """Staged company rows after a second strict high-water load on snapshot day."""
     payloads = _t(spark, root, "company_payloads")
     return incremental_load(spark, new_work_dir(spark, "stg_company_info"),
                             staging.stage_company(_before_cutoff(payloads)), staging.stage_company(payloads),
@@ -100,6 +104,7 @@ def incremental_financials_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_pivot_load(spark: SparkSession, root: str) -> DataFrame:
+    """The financials pivot after a second strict fiscal-year high-water load."""
     lines = _t(spark, root, "statement_lines")
     first = reshape.pivot_financials(staging.stage_financials(lines.where(F.col("year") <= FIRST_RUN_LAST_YEAR)))
     full = reshape.pivot_financials(staging.stage_financials(lines))
@@ -119,6 +124,7 @@ def price_quarantine_rows(bars: DataFrame, quarantined_at: dt.datetime) -> DataF
 
 
 def quarantine_append_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """The price quarantine after two writes, identical rows kept once."""
     bars = _t(spark, root, "price_bars")
     store = new_work_dir(spark, "quarantine")
     first = price_quarantine_rows(_before_cutoff(bars), QUARANTINED_AT)
@@ -154,6 +160,7 @@ def land_price_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_company_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Land each company record as its ticker's snapshot for the fetch day."""
     payloads, universe = _t(spark, root, "company_payloads"), _t(spark, root, "universe")
     work = new_work_dir(spark, "bronze")
     store = f"{work}/company_info"
@@ -165,6 +172,7 @@ def land_company_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Melt, freshness-check and validate statements, landing only passing ones."""
     wide, universe = _t(spark, root, "statement_wide"), _t(spark, root, "universe")
     long = reshape.unpivot_statement(wide)
     work = new_work_dir(spark, "bronze")
@@ -188,6 +196,7 @@ def land_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_news_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Parse feeds and merge the items into ticker and publication-day partitions."""
     from stockyard.sources.feeds import parse_news_feed
 
     feeds, universe = _t(spark, root, "news_feeds"), _t(spark, root, "universe")
@@ -218,6 +227,7 @@ def company_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When each company history version started and which attributes changed."""
     history = incremental.company_history(staging.stage_company(_t(spark, root, "company_payloads")))
     return incremental.attribute_changes(history)
 
@@ -244,6 +254,7 @@ def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def price_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Staged prices kept current from a stream of landed bars."""
     from stockyard.sources.tables import table_path
     from stockyard.streaming.ingest import ingest_prices
 
@@ -252,6 +263,7 @@ def price_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Staged news kept current from a stream of landed articles."""
     from stockyard.sources.tables import table_path
     from stockyard.streaming.ingest import ingest_news
 
@@ -260,6 +272,7 @@ def news_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Staged company rows kept current from a stream of fetched records."""
     from stockyard.sources.tables import table_path
     from stockyard.streaming.ingest import ingest_company
 
@@ -269,6 +282,7 @@ def company_stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched RSS documents landed from a stream into ticker and publication-day partitions."""
     from stockyard.sources.tables import table_path
     from stockyard.streaming.ingest import land_feeds
 
@@ -278,6 +292,7 @@ def feed_stream_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_quarantine_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Price rejects emitted once per completed ticker fetch-day batch from a stream."""
     from stockyard.sources.tables import table_path
     from stockyard.streaming.ingest import validate_price_stream
 

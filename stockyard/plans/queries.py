@@ -33,48 +33,59 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # ---- staged tables -------------------------------------------------------------------------------------------
 
 def stage_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Staged daily prices: one row per ticker and trade day, the latest fetch winning."""
     return staging.stage_prices(_t(spark, root, "price_bars"))
 
 
 def stage_company(spark: SparkSession, root: str) -> DataFrame:
+    """Staged company rows: one typed row per ticker and UTC fetch day from the JSON records."""
     return staging.stage_company(_t(spark, root, "company_payloads"))
 
 
 def stage_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Staged statements: the best-confidence row per ticker, statement, line item and fiscal year."""
     return staging.stage_financials(_t(spark, root, "statement_lines"))
 
 
 def stage_news(spark: SparkSession, root: str) -> DataFrame:
+    """Staged news: one row per ticker and article (id, else link), the latest-arrived copy winning."""
     return staging.stage_news(_t(spark, root, "news_items"))
 
 
 def company_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Staged company rows with margins, returns and growth rescaled to percentages."""
     return staging.company_metrics(stage_company(spark, root))
 
 
 def financials_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Six line items and free cash flow per ticker and fiscal year."""
     return reshape.pivot_financials(stage_financials(spark, root))
 
 
 # ---- marts ---------------------------------------------------------------------------------------------------
 
 def company_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The latest company metrics row of every ticker."""
     return marts.company_mart(company_metrics(spark, root))
 
 
 def health_score_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Sector-adjusted 0-9 health score and label per ticker."""
     return marts.health_score_mart(company_metrics(spark, root), financials_pivot(spark, root))
 
 
 def health_score_history(spark: SparkSession, root: str) -> DataFrame:
+    """The health score of every ticker and snapshot day, to follow how it moves."""
     return marts.health_score_history(company_metrics(spark, root), financials_pivot(spark, root))
 
 
 def price_history_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Staged daily bars of every ticker, for serving."""
     return marts.price_history_mart(stage_prices(spark, root))
 
 
 def news_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Staged articles per ticker, for serving."""
     return marts.news_mart(stage_news(spark, root))
 
 
@@ -84,6 +95,7 @@ SCREEN_BUDGET = 50.0
 
 
 def screen_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Companies of one sector whose name contains a term and whose price fits a budget, with score."""
     metrics = company_metrics(spark, root)
     return marts.screen_companies(marts.company_mart(metrics),
                                   marts.health_score_mart(metrics, financials_pivot(spark, root)),
@@ -91,6 +103,7 @@ def screen_companies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker counts and mean score per sector and health label."""
     metrics = company_metrics(spark, root)
     return marts.sector_health_summary(marts.company_mart(metrics),
                                        marts.health_score_mart(metrics, financials_pivot(spark, root)))
@@ -99,22 +112,27 @@ def sector_health_summary(spark: SparkSession, root: str) -> DataFrame:
 # ---- parsing and reshaping -----------------------------------------------------------------------------------
 
 def restrict_to_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Landed price bars of configured tickers only (exact ticker text)."""
     return semi_join_universe(_t(spark, root, "price_bars"), _t(spark, root, "universe"))
 
 
 def parse_news_feed(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item of every fetched RSS document."""
     return parse_feed_items(_t(spark, root, "news_feeds"))
 
 
 def parse_company_payload(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row of identifying and validated keys per fetched company record."""
     return parse_payloads(_t(spark, root, "company_payloads"))
 
 
 def unpivot_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Wide statements melted to one row per line item and period with a value."""
     return reshape.unpivot_statement(_t(spark, root, "statement_wide"))
 
 
 def dedup_news_keep_last(spark: SparkSession, root: str) -> DataFrame:
+    """Last-arrived copy per ticker, publication day and article id, as the raw news merge keeps."""
     from stockyard.operators.landing import dedup_keep_last
 
     items = _t(spark, root, "news_items")
@@ -124,63 +142,77 @@ def dedup_news_keep_last(spark: SparkSession, root: str) -> DataFrame:
 # ---- quality -------------------------------------------------------------------------------------------------
 
 def validate_price_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Price rule suite per ticker and fetch day: failing rules and verdict."""
     return quality.validate_price_batches(_t(spark, root, "price_bars"))
 
 
 def validate_company_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Company rule suite per fetched record: failing rules and verdict."""
     return quality.validate_company_batches(_t(spark, root, "company_payloads"))
 
 
 def validate_news_batches(spark: SparkSession, root: str) -> DataFrame:
+    """News rule suite per ticker and fetch day: failing rules and verdict."""
     return quality.validate_news_batches(_t(spark, root, "news_items"))
 
 
 def validate_statement_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Statement rule suite per ticker and statement over the melted rows."""
     wide = _t(spark, root, "statement_wide")
     return quality.validate_statement_batches(reshape.unpivot_statement(wide), wide)
 
 
 def price_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Price rows of failed batches that break a failed rule, ready for quarantine."""
     return quality.price_bad_rows(_t(spark, root, "price_bars"), QUARANTINED_AT)
 
 
 def company_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Company records that break a failed rule, ready for quarantine."""
     return quality.company_bad_rows(_t(spark, root, "company_payloads"), QUARANTINED_AT)
 
 
 def news_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """News rows that break a failed rule, ready for quarantine."""
     return quality.news_bad_rows(_t(spark, root, "news_items"), QUARANTINED_AT)
 
 
 def statement_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Melted statement rows that break a failed rule, ready for quarantine."""
     return quality.statement_bad_rows(reshape.unpivot_statement(_t(spark, root, "statement_wide")),
                                       QUARANTINED_AT)
 
 
 def ohlc_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar whose low or high contradicts its open or close."""
     return quality.ohlc_violations(_t(spark, root, "price_bars"))
 
 
 def price_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest bar per ticker and fetch day, and whether it is older than three days."""
     return quality.price_freshness(_t(spark, root, "price_bars")).drop("row_count")
 
 
 def news_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest publication day per ticker and fetch day, and whether it is older than three days."""
     return quality.news_freshness(_t(spark, root, "news_items")).drop("row_count")
 
 
 def financials_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest income quarter end per ticker, and whether it is older than 120 days."""
     wide = _t(spark, root, "statement_wide")
     return quality.financials_freshness(reshape.unpivot_statement(wide), wide, AS_OF).drop("income_rows")
 
 
 def quarantine_stale_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Whole batches rejected as stale, with their labels and quarantine dates."""
     wide = _t(spark, root, "statement_wide")
     return quality.quarantine_stale_batches(_t(spark, root, "price_bars"), _t(spark, root, "news_items"),
                                             reshape.unpivot_statement(wide), wide, AS_OF)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined row and ticker counts by source and failed rule."""
     parts = [price_bad_rows(spark, root).select("ticker", "source", "failed_expectation", "failed_column"),
              company_bad_rows(spark, root).select("ticker", "source", "failed_expectation", "failed_column"),
              statement_bad_rows(spark, root).select("ticker", "source", "failed_expectation", "failed_column"),
@@ -192,6 +224,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_data_date(spark: SparkSession, root: str) -> DataFrame:
+    """Newest data date per ticker and source."""
     from stockyard.operators.monitoring import latest_data_date as latest
 
     wide = _t(spark, root, "statement_wide")
@@ -206,30 +239,35 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations"
 # ---- planning, layout and monitoring -------------------------------------------------------------------------
 
 def price_refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Next price fetch per configured ticker: backfill, skip or fetch from the day after the last bar."""
     from stockyard.operators.planning import last_loaded, plan_price_refresh
 
     return plan_price_refresh(_t(spark, root, "universe"), last_loaded(_t(spark, root, "price_bars")), AS_OF)
 
 
 def last_loaded_date_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Latest stored trade day per ticker from raw folder names, without opening files."""
     from stockyard.sources.paths import last_loaded_date
 
     return last_loaded_date(_t(spark, root, "bronze_files"))
 
 
 def bronze_partition_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Partition columns of every raw Parquet file, read from its key=value folders."""
     from stockyard.sources.paths import bronze_partition_columns as partition_columns
 
     return partition_columns(_t(spark, root, "bronze_files"))
 
 
 def audit_partition_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Raw Parquet files whose folders lack a key their dataset requires."""
     from stockyard.sources.paths import audit_partition_layout as audit
 
     return audit(_t(spark, root, "bronze_files"))
 
 
 def completeness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Configured tickers whose fetch came back incomplete."""
     from stockyard.operators.monitoring import completeness_check as check
 
     return check(_t(spark, root, "universe"), _t(spark, root, "statement_wide"),
@@ -237,6 +275,7 @@ def completeness_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _status(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome per configured ticker and source."""
     from stockyard.operators.monitoring import source_status
 
     wide = _t(spark, root, "statement_wide")
@@ -246,30 +285,35 @@ def _status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, how many configured tickers succeeded, were quarantined or errored."""
     from stockyard.operators.monitoring import ingestion_summary as summary
 
     return summary(_status(spark, root))
 
 
 def universe_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Landed tickers that are not configured, and configured tickers that never landed."""
     from stockyard.operators.monitoring import LANDED_SOURCES, universe_mismatch as mismatch
 
     return mismatch(_t(spark, root, "universe"), {n: _t(spark, root, n) for n in LANDED_SOURCES})
 
 
 def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that landed more than once with different values."""
     from stockyard.operators.monitoring import price_revisions as revisions
 
     return revisions(_t(spark, root, "price_bars"))
 
 
 def news_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Articles, outlets and first and last publication per ticker and publication day."""
     from stockyard.operators.monitoring import news_coverage_daily as coverage
 
     return coverage(stage_news(spark, root))
 
 
 def late_bars_lost_by_high_water(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that daily strict high-water loads miss or hold outdated."""
     from stockyard.operators.replay import first_fetch, high_water_losses
 
     bars = _t(spark, root, "price_bars")
@@ -283,6 +327,7 @@ def late_bars_lost_by_high_water(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_news_lost_by_high_water(spark: SparkSession, root: str) -> DataFrame:
+    """Articles that daily strict high-water loads miss or hold outdated."""
     from stockyard.operators.replay import first_fetch, high_water_losses
 
     items = _t(spark, root, "news_items")
@@ -313,30 +358,35 @@ def asserted_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """The not-null table assertions with NULL counts and verdicts."""
     from stockyard.operators.assertions import not_null_violations as check
 
     return check(asserted_tables(spark, root))
 
 
 def key_uniqueness_violations(spark: SparkSession, root: str) -> DataFrame:
+    """The key assertions of staged and intermediate tables and of both marts."""
     from stockyard.operators.assertions import key_uniqueness_violations as check
 
     return check(asserted_tables(spark, root))
 
 
 def range_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """The range assertions that only warn."""
     from stockyard.operators.assertions import range_warnings as check
 
     return check(asserted_tables(spark, root))
 
 
 def health_label_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Health score rows whose label is not accepted or contradicts the score band."""
     from stockyard.operators.assertions import health_label_violations as check
 
     return check(health_score_mart(spark, root))
 
 
 def table_assertions_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every table assertion with violations, severity and status."""
     from stockyard.operators.assertions import assertion_report
 
     return assertion_report(asserted_tables(spark, root))
