@@ -366,14 +366,15 @@ def gate_batches(df: DataFrame, verdict: DataFrame, batch: Sequence[str], mode:
 
 
 def stale_batch_rows(df: DataFrame, freshness: DataFrame, batch: Sequence[str], column: str, source: str,
-                     quarantined_at: dt.datetime) -> DataFrame:
-    """Every row of a stale batch, rejected whole as 'freshness' and blamed on ``column``."""
+                     quarantined_at: dt.datetime, source_column: str = "source") -> DataFrame:
+    """Every row of a stale batch, rejected whole as 'freshness' and blamed on ``column``; the source label
+    goes to ``source_column``."""
     stale = freshness.where(F.col("stale")).select(*batch)
     stamp = F.lit(quarantined_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     return (df.join(stale, on=list(batch), how="left_semi")
               .withColumn("failed_expectation", F.lit("freshness"))
               .withColumn("failed_column", F.lit(column))
-              .withColumn("source", F.lit(source))
+              .withColumn(source_column, F.lit(source))
               .withColumn("quarantined_at", stamp))
 
 
@@ -381,3 +382,39 @@ def fresh_batch_rows(df: DataFrame, freshness: DataFrame, batch: Sequence[str])
     """Rows of batches that are not stale; only these go through the rule suite."""
     stale = freshness.where(F.col("stale")).select(*batch)
     return df.join(stale, on=list(batch), how="left_anti")
+
+
+def with_quarantine_date(rejects: DataFrame, rows: DataFrame, batch: Sequence[str], date_expr: Column) -> DataFrame:
+    """Add each reject's quarantine date: ``date_expr`` aggregated (max) over its batch's rows."""
+    newest = rows.groupBy(*batch).agg(F.max(date_expr).alias("quarantine_date"))
+    return rejects.join(newest, on=list(batch), how="left")
+
+
+def price_quarantine(bars: DataFrame, quarantined_at: dt.datetime) -> DataFrame:
+    """Everything a price run quarantines: stale batches whole (as freshness, blamed on 'index'), and the bad
+    rows of the other batches; each row dated by the newest bar of its batch."""
+    batches = price_batches(bars)
+    freshness = price_freshness(bars)
+    stale = stale_batch_rows(batches, freshness, PRICE_BATCH, "index", "yahoo_finance", quarantined_at)
+    fresh = fresh_batch_rows(batches, freshness, PRICE_BATCH).drop("batch_date")
+    bad = price_bad_rows(fresh, quarantined_at).withColumn("batch_date", utc_date("fetched_at"))
+    rejects = stale.select(*PRICE_COLUMNS, "batch_date", "failed_expectation", "failed_column", "source",
+                           "quarantined_at").unionByName(bad)
+    return with_quarantine_date(rejects, batches, PRICE_BATCH, F.col("trade_date")).drop("batch_date")
+
+
+def news_quarantine(items: DataFrame, quarantined_at: dt.datetime) -> DataFrame:
+    """Everything a news run quarantines: stale fetch days whole (as freshness, blamed on 'published'), and the
+    bad rows of the other batches; each row dated by the newest publication day of its batch (the fetch day
+    when none is known)."""
+    batches = news_batches(items)
+    freshness = news_freshness(items)
+    stale = stale_batch_rows(batches, freshness, NEWS_BATCH, "published", "rss_news", quarantined_at,
+                             source_column="quarantine_source")
+    fresh = fresh_batch_rows(batches, freshness, NEWS_BATCH).drop("batch_date")
+    bad = news_bad_rows(fresh, quarantined_at).withColumn("batch_date", utc_date("fetched_at"))
+    rejects = stale.select(*NEWS_COLUMNS, "batch_date", "failed_expectation", "failed_column",
+                           "quarantine_source", "quarantined_at").unionByName(bad)
+    dated = with_quarantine_date(rejects, batches, NEWS_BATCH, utc_date("published"))
+    return (dated.withColumn("quarantine_date", F.coalesce("quarantine_date", F.col("batch_date")))
+                 .drop("batch_date"))

@@ -126,15 +126,7 @@ def run_prices_company(spark: SparkSession, warehouse: str, bars: DataFrame, pay
     if layout_ok(spark, f"{bronze}/stock_prices", log, "stock_prices"):
         landing.land_price_bars(bars, universe, f"{bronze}/stock_prices", STORE_LAYOUT)
         log.add("land", "stock_prices", None, "bars landed by trade day")
-        freshness = quality.price_freshness(configured_bars)
-        batches = quality.price_batches(configured_bars)
-        stale_rows = quality.stale_batch_rows(batches, freshness, quality.PRICE_BATCH, "index", "yahoo_finance",
-                                              quarantined_at).select(*quality.PRICE_COLUMNS, *QUARANTINE_META)
-        checked = quality.fresh_batch_rows(batches, freshness, quality.PRICE_BATCH).drop("batch_date")
-        bad = quality.price_bad_rows(checked, quarantined_at)
-        dated = (bad.unionByName(stale_rows).withColumn("batch_date", F.to_date("fetched_at"))
-                 .join(batches.groupBy(*quality.PRICE_BATCH).agg(F.max("trade_date").alias("quarantine_date")),
-                       on=list(quality.PRICE_BATCH), how="left").drop("batch_date"))
+        dated = quality.price_quarantine(configured_bars, quarantined_at)
         _quarantine(dated, qroot, log, "yahoo_finance")
 
     if layout_ok(spark, f"{bronze}/company_info", log, "company_info"):
@@ -308,8 +300,7 @@ def run_news(spark: SparkSession, warehouse: str, feeds: DataFrame, landed_items
         landing.land_news_items(items, universe, store, STORE_LAYOUT)
         log.add("land", "news", None, "items merged into ticker and publication-day partitions")
     fetched = configured.select(*quality.NEWS_COLUMNS)
-    bad = quality.news_bad_rows(fetched, quarantined_at).withColumn("quarantine_date",
-                                                                  F.to_date("fetched_at"))
+    bad = quality.news_quarantine(fetched, quarantined_at)
     _quarantine(bad, qroot, log, "rss_news", partition_cols=("quarantine_source", "ticker", "quarantine_date"))
     stale = quality.news_freshness(fetched).where(F.col("stale"))
     log.add("freshness", "rss_news", stale.count(), "stale fetch batches")

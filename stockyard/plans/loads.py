@@ -153,8 +153,7 @@ def land_price_bars(spark: SparkSession, root: str) -> DataFrame:
         if not violations.isEmpty():
             raise RuntimeError(f"raw price store {store} has files outside the partition layout")
     landing.land_price_bars(bars, universe, store)
-    configured_bars = landing.restrict_to_universe(bars, universe)
-    rejects = price_quarantine_rows(configured_bars, QUARANTINED_AT)
+    rejects = quality.price_quarantine(landing.restrict_to_universe(bars, universe), QUARANTINED_AT)
     write_quarantine(rejects, _quarantine_root(work), rejects.schema)
     return landing.read_landed_prices(spark, store)
 
@@ -204,13 +203,9 @@ def land_news_feeds(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "bronze")
     store = f"{work}/news"
     landing.land_news_items(items, universe, store)
-    fetched = landing.restrict_to_universe(items, universe).withColumn("source", F.lit(None).cast("string"))
-    rejects = quality.news_bad_rows(fetched.select(*quality.NEWS_COLUMNS), QUARANTINED_AT)
-    newest = (quality.news_batches(fetched).groupBy(*quality.NEWS_BATCH)
-              .agg(F.max(F.to_date("published")).alias("quarantine_date")))
-    rejects = (rejects.withColumn("batch_date", F.to_date("fetched_at"))
-               .join(newest, on=list(quality.NEWS_BATCH), how="left").drop("batch_date")
-               .withColumn("quarantine_date", F.coalesce("quarantine_date", F.lit(AS_OF))))
+    fetched = (landing.restrict_to_universe(items, universe).withColumn("source", F.lit(None).cast("string"))
+               .select(*quality.NEWS_COLUMNS))
+    rejects = quality.news_quarantine(fetched, QUARANTINED_AT)
     write_quarantine(rejects, _quarantine_root(work), rejects.schema,
                      partition_cols=("quarantine_source", "ticker", "quarantine_date"))
     return landing.read_landed_news(spark, store)

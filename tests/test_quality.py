@@ -141,3 +141,16 @@ def test_financials_freshness_uses_quarter_ends_only(spark):
     f = {r.ticker: (r.latest_period_end, r.stale)
          for r in quality.financials_freshness(long, wide, dt.date(2026, 1, 2)).collect()}
     assert f == {"A": (None, None), "B": (dt.date(2025, 8, 1), True), "C": (None, None)}
+
+
+def test_stale_batches_are_rejected_whole_and_skip_their_suite(spark):
+    old_fetch = dt.datetime(2026, 1, 2, 22, 0, 0)
+    rows = [bar("S", dt.date(2025, 12, 20), 1.0, 2.0, 0.5, None, 5, old_fetch),      # stale batch, NULL close
+            bar("S", dt.date(2025, 12, 19), 1.0, 2.0, 0.5, 1.5, 5, old_fetch),
+            bar("F", dt.date(2026, 1, 2), 1.0, 2.0, 0.5, None, 5, old_fetch),        # fresh batch, NULL close
+            bar("F", dt.date(2026, 1, 1), 1.0, 2.0, 0.5, 1.5, 5, old_fetch)]
+    out = quality.price_quarantine(spark.createDataFrame(rows, BARS), QAT).collect()
+    got = sorted((r.ticker, r.trade_date.day, r.failed_expectation, r.failed_column, r.quarantine_date.day)
+                 for r in out)
+    assert got == [("F", 2, "expect_column_values_to_not_be_null", "Close", 2),
+                   ("S", 19, "freshness", "index", 20), ("S", 20, "freshness", "index", 20)]
