@@ -101,14 +101,9 @@ def range_warnings(tables: Mapping[str, DataFrame],
 
 def health_label_violations(scores: DataFrame) -> DataFrame:
     """Rows whose label is not an accepted value, or contradicts the score band."""
-    label, score = F.col("health_label"), F.col("total_score")
-    accepted = scores.where(label.isNotNull() & ~label.isin(*HEALTH_LABELS))
-    band = (F.when(score >= STRONG_MIN, F.lit("Strong")).when(score >= MODERATE_MIN, F.lit("Moderate"))
-             .otherwise(F.lit("Weak")))
-    contradicts = scores.where(label.isNotNull() & score.isNotNull() & (label != band))
-    return (accepted.select("ticker", "total_score", "health_label", F.lit("accepted_values").alias("assertion"))
-            .unionByName(contradicts.select("ticker", "total_score", "health_label",
-                                            F.lit("label_matches_score").alias("assertion"))))
+    cols = ("ticker", "total_score", "health_label")
+    return (scores.where(_accepted_fail()).select(*cols, F.lit("accepted_values").alias("assertion"))
+            .unionByName(scores.where(_band_fail()).select(*cols, F.lit("label_matches_score").alias("assertion"))))
 
 
 def _accepted_fail() -> Column:

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.functions import utc_date
 from stockyard.operators import marts, quality, reshape, staging
 from stockyard.session import configure
 from stockyard.sources.feeds import parse_news_feed as parse_feed_items
@@ -232,9 +231,6 @@ def latest_data_date(spark: SparkSession, root: str) -> DataFrame:
                   reshape.unpivot_statement(wide), wide)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "dt", "F", "DataFrame",
-                                                                     "SparkSession", "utc_date"}]
-
 
 # ---- planning, layout and monitoring -------------------------------------------------------------------------
 
