@@ -55,11 +55,11 @@ def period_end(label: ColumnOrName) -> Column:
 
 
 # Feed dates: RFC 822 with a numeric offset ('Tue, 30 Dec 2025 18:26:31 -0500', '+0000'), RFC 822 with 'GMT',
-# and ISO 8601 ('2025-12-30T22:03:22Z'). The weekday is optional in RFC 822 and is dropped before parsing.
+# and ISO 8601 in UTC ('2025-12-30T22:03:22Z'). The weekday is optional in RFC 822 and is dropped before
+# parsing; the 'Z' form is read as UTC wall-clock time (the session time zone is UTC).
 RFC822_OFFSET_FORMAT = "d MMM yyyy HH:mm:ss Z"
 RFC822_GMT_FORMAT = "d MMM yyyy HH:mm:ss 'GMT'"
-RFC822_UT_FORMAT = "d MMM yyyy HH:mm:ss 'UT'"
-ISO8601_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO8601_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'"
 
 
 def feed_timestamp(text: ColumnOrName) -> Column:
@@ -69,8 +69,7 @@ def feed_timestamp(text: ColumnOrName) -> Column:
     return F.coalesce(
         F.try_to_timestamp(rfc, F.lit(RFC822_OFFSET_FORMAT)),
         F.try_to_timestamp(rfc, F.lit(RFC822_GMT_FORMAT)),
-        F.try_to_timestamp(rfc, F.lit(RFC822_UT_FORMAT)),
-        F.try_to_timestamp(raw, F.lit(ISO8601_FORMAT)),
+        F.try_to_timestamp(raw, F.lit(ISO8601_UTC_FORMAT)),
     )
 
 

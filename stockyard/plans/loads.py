@@ -39,16 +39,13 @@ def year_of(column: str) -> Column:
 
 
 def incremental_load(spark: SparkSession, root: str, staged_first: DataFrame, staged_all: DataFrame,
-                     mark: str, keys: list[str], part: Column, per: list[str] | None = None,
-                     filter_then=None) -> DataFrame:
+                     mark: str, keys: list[str], part: Column, per: list[str] | None = None) -> DataFrame:
     """Build the target from ``staged_first``, then run one incremental load of ``staged_all``: the high-water
     filter on ``mark`` (table-wide, or per key with ``per``) and an upsert by ``keys``."""
     schema = staged_first.schema
     upsert_partitions(staged_first, root, part, keys, schema)
     target = read_partitioned_table(spark, root, schema)
     delta = incremental.high_water_filter(staged_all, target, mark, per=per)
-    if filter_then is not None:
-        delta = filter_then(delta)
     if not delta.isEmpty():
         upsert_partitions(delta, root, part, keys, schema)
     return read_partitioned_table(spark, root, schema)
