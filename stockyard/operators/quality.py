@@ -289,10 +289,10 @@ NEWS_MAX_AGE_DAYS = 3
 FINANCIALS_MAX_AGE_DAYS = 120
 
 
-def check_freshness(latest: Column, reference_day: Column, max_age_days: int) -> tuple[Column, Column]:
+def check_freshness(latest: Column, as_of_day: Column, max_age_days: int) -> tuple[Column, Column]:
     """Age in calendar days and staleness: stale only when the age is strictly above the limit; a future date
     is fresh and an unknown date gives NULL."""
-    age = F.datediff(reference_day, latest)
+    age = F.datediff(as_of_day, latest)
     return age.cast("int"), (age > F.lit(max_age_days))
 
 
