@@ -74,3 +74,21 @@ def test_statements_land_only_passing_fresh_statements(spark):
     landing.land_statements(reshape.unpivot_statement(wide), universe, wide, root, dt.date(2026, 1, 2))
     out = sorted((r.ticker, r.statement) for r in landing.read_landed_statements(spark, root).collect())
     assert out == [("A", "cash"), ("A", "income")]
+
+
+def test_quarantine_append_keeps_identical_rows_once(spark):
+    from stockyard.sources.sinks import path_exists, read_store, write_quarantine
+
+    schema = "ticker string, value double, failed_expectation string, failed_column string, source string, " \
+             "quarantine_date date"
+    day = dt.date(2026, 1, 2)
+    first = spark.createDataFrame([("A", 1.0, "e", "c", "s", day), ("A", 1.0, "e", "c", "s", day)], schema)
+    second = spark.createDataFrame([("A", 1.0, "e", "c", "s", day), ("B", 2.0, "e", "c", "s", day)], schema)
+    root = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp") + "/q"
+    write_quarantine(first.limit(0), root, first.schema)
+    assert not path_exists(spark, root)
+    write_quarantine(first, root, first.schema)
+    write_quarantine(second, root, first.schema)
+    write_quarantine(second, root, first.schema)
+    rows = sorted((r.ticker, r.value) for r in read_store(spark, root, first.schema).collect())
+    assert rows == [("A", 1.0), ("B", 2.0)]
