@@ -75,7 +75,8 @@ def frequent_lines(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     that hold it differ so. Both counts combine before each shuffle, however common a line or large a host is.
     """
     lines = (docs.select("host", F.array_min(window_hashes(words(F.col("text")), 3, short=True)).alias("sketch"),
-                         F.explode_outer(F.array_distinct(line_hashes(F.col("text")))).alias("line")).where("line <> 0"))
+                         F.array_distinct(line_hashes(F.col("text"))).alias("lines"))
+             .select("host", "sketch", F.explode_outer("lines").alias("line")).where("line <> 0"))
     return (lines.groupBy("host", "line", "sketch").agg(F.count("*").alias("copies"))
             .groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("copies").alias("documents"))
             .where((F.col("different") > limit) & (4 * F.col("different") >= F.col("documents")))
