@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -44,13 +45,13 @@ def test_measures_of_odd_rows(odd_docs, no_docs, odd_texts):
 
 @pytest.fixture(scope="module")
 def hosted(spark):
-    """30 documents that share a line, 30 that are mostly shared lines, 30 near copies, and 30 of another host."""
-    menu = [prose(900 + i, 12) for i in range(8)]
+    """30 documents that share a line, 300 made mostly of common lines, 30 near copies, and 30 of another host."""
+    menu = [prose(900 + i, 12) for i in range(24)]
     article = prose(500, 200).split()
     near = [" ".join(article[:i * 6] + [f"changed{i}"] + article[i * 6 + 1:]) for i in range(30)]
     near = ["\n".join(" ".join(x.split()[k:k + 20]) for k in range(0, 200, 20)) for x in near]
     rows = [(i, f"{prose(i, 80)}\nAll  rights RESERVED {i % 10}\n{prose(i + 50, 20)}", "a") for i in range(30)]
-    rows += [(100 + i, "\n".join([prose(100 + i, 55), *menu]), "a") for i in range(30)]
+    rows += [(1000 + i, "\n".join([prose(1000 + i, 55), *random.Random(i).sample(menu, 8)]), "a") for i in range(300)]
     rows += [(200 + i, text, "a") for i, text in enumerate(near)]
     rows += [(300 + i, f"{prose(300 + i, 80)}\nonly here {'b' * i}", "b") for i in range(30)]
     return spark.createDataFrame(rows, "doc_id bigint, text string, source string")
@@ -59,7 +60,7 @@ def hosted(spark):
 def test_shared_lines_and_depleted_documents(hosted):
     rows = {r.doc_id: r for r in rate_documents(hosted).collect()}
     assert all(rows[i].kept and rows[i].n_removed_words == 4 for i in range(30))
-    assert not any(rows[100 + i].kept for i in range(30))
+    assert not any(rows[1000 + i].kept for i in range(300))
     assert all(rows[i].kept and rows[i].n_removed_words == 0 for i in [*range(200, 230), *range(300, 330)])
 
 
