@@ -32,7 +32,8 @@ def test_files_hold_all_tokens(spark):
     assert all(np.array_equal(a, b) for a, b in zip(later, stored[47:57])) and len(later) == 10
     for r in rows:
         assert (r.shard, r.position) == (r.slot // 50, r.slot % 50 * 32)
-        assert {d % 50 + 1 for d in r.doc_ids} == set(stored[r.slot]) - {0}
+        # A document may reach into a sequence with nothing but the end token behind it.
+        assert {d % 50 + 1 for d in r.doc_ids} >= set(stored[r.slot]) - {0}
 
 
 def test_no_tokens(spark):
