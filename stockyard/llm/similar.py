@@ -8,6 +8,7 @@ through others, further links between them change nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from stockyard.sources.tables import read_table
 SHINGLE_WORDS, PERCENT = 4, 85
 # So many of the most common shingles are ordered last. This steers how many pairs are compared, not which are found.
 COMMON_SHINGLES = 100_000
-STAR_ROUNDS = 3
+STAR_ROUNDS = 1
 
 
 def shingle_sets(part: pa.RecordBatch, words_each: int) -> Iterator[np.ndarray]:
@@ -100,7 +101,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = SH
         for part in text_slices(batches):
             sizes, prints, prefixes = [], [], []
             for own in shingle_sets(part, words_each):
-                last = np.isin(own, common) if len(common) else np.zeros(len(own), dtype=bool)
+                last = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own \
+                    if len(common) else np.zeros(len(own), dtype=bool)
                 first = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                 prefixes.append(np.concatenate([own[~last], own[last]])[:first])
                 sizes.append(len(own))
@@ -129,6 +131,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = SH
      .select("shingle", "node", "n_shingles").write.parquet(f"{folder}/postings"))
     postings = spark.read.parquet(f"{folder}/postings")
 
+    # Bucketed by node, so that joins with pairs of nodes move the pairs and not this table.
+    table = f"shingles_{uuid.uuid4().hex}"
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             yield pa.RecordBatch.from_arrays([part["node"], list_array(list(shingle_sets(part, words_each)))],
@@ -136,8 +141,10 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = SH
 
     (texts.join(postings.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
      .select(F.col("doc_id").alias("node"), "text")
-     .mapInArrow(with_rows(gather), "node bigint, shingles array<bigint>").write.parquet(f"{folder}/shingles"))
-    shingles = spark.read.parquet(f"{folder}/shingles")
+     .mapInArrow(with_rows(gather), "node bigint, shingles array<bigint>")
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "node").option("path", f"{folder}/shingles")
+     .saveAsTable(table))
+    shingles = spark.table(table)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a``, ``b`` whose documents link."""
@@ -167,12 +174,20 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = SH
                                 F.col("component").alias("other_component"))
             pairs = rest.join(other, "shingle").where("node < other")
         pairs = (pairs.where("component <> other_component").where(fits(F.col("n_shingles"), F.col("other_size")))
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+                 .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+                 .agg(F.count("*").alias("common"), F.first(F.greatest("n_shingles", "other_size")).alias("larger"),
+                      F.first(F.col("n_shingles") + F.col("other_size")).alias("total")))
+        if number == STAR_ROUNDS:
+            # Beyond the first shingles, no more can be common than the larger document has left.
+            most = F.col("common") + F.ceil(percent * F.col("larger") / 100) - 1
+            pairs = pairs.where((100 + percent) * most >= percent * F.col("total"))
+        pairs = pairs.select("a", "b")
         verified(pairs).write.parquet(f"{folder}/links/round={number}")
         links = spark.read.parquet(f"{folder}/links").select("a", "b")
         components = connected(spark, links, f"{folder}/components-{number}")
         labelled = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
+    spark.sql(f"DROP TABLE {table}")
     named = (sets.join(components, "node", "left")
              .select("n_shingles", "print", F.coalesce("component", "node").alias("component_id")))
     return (described.join(named, ["n_shingles", "print"], "left")
