@@ -83,7 +83,7 @@ def parse_json(payload: ColumnOrName) -> Column:
 def json_is_object(payload: ColumnOrName, parsed: Column | None = None) -> Column:
     """True when the text parses as a JSON object ('{}' included); arrays, scalars and broken text are false."""
     parsed = parse_json(payload) if parsed is None else parsed
-    return F.coalesce(parsed.isNotNull() & F.ltrim(_col(payload)).startswith("{"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
 def _field(parsed: Column, key: str) -> Column:

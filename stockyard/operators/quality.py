@@ -208,8 +208,9 @@ def price_batches(bars: DataFrame) -> DataFrame:
     return bars.withColumn("batch_date", utc_date("fetched_at"))
 
 
-def news_batches(items: DataFrame) -> DataFrame:
-    return items.withColumn("batch_date", utc_date("fetched_at"))
+def news_batches(items: DataFrame, per_fetch: bool = False) -> DataFrame:
+    """Items with their batch: the fetch day, or the single fetch for feeds that repeat their items every few hours."""
+    return items.withColumn("batch_date", F.col("fetched_at") if per_fetch else utc_date("fetched_at"))
 
 
 def company_records(payloads: DataFrame) -> DataFrame:
@@ -259,8 +260,8 @@ def price_bad_rows(bars: DataFrame, quarantined_at: dt.datetime) -> DataFrame:
                 quarantined_at)
 
 
-def news_bad_rows(items: DataFrame, quarantined_at: dt.datetime) -> DataFrame:
-    return _bad(news_batches(items), news_rules(), NEWS_BATCH, NEWS_COLUMNS, "quarantine_source", "rss_news",
+def news_bad_rows(items: DataFrame, quarantined_at: dt.datetime, per_fetch: bool = False) -> DataFrame:
+    return _bad(news_batches(items, per_fetch), news_rules(), NEWS_BATCH, NEWS_COLUMNS, "quarantine_source", "rss_news",
                 quarantined_at)
 
 
@@ -303,8 +304,8 @@ def price_freshness(bars: DataFrame, max_age_days: int = PRICE_MAX_AGE_DAYS) ->
     return per.select(*PRICE_BATCH, "latest_date", age.alias("age_days"), stale.alias("stale"), "row_count")
 
 
-def news_freshness(items: DataFrame, max_age_days: int = NEWS_MAX_AGE_DAYS) -> DataFrame:
-    per = (news_batches(items).groupBy(*NEWS_BATCH)
+def news_freshness(items: DataFrame, max_age_days: int = NEWS_MAX_AGE_DAYS, per_fetch: bool = False) -> DataFrame:
+    per = (news_batches(items, per_fetch).groupBy(*NEWS_BATCH)
                               .agg(F.max(utc_date("published")).alias("latest_date"),
                                    F.count(F.lit(1)).alias("row_count")))
     age, stale = check_freshness(F.col("latest_date"), F.col("batch_date"), max_age_days)
@@ -403,18 +404,18 @@ def price_quarantine(bars: DataFrame, quarantined_at: dt.datetime) -> DataFrame:
     return with_quarantine_date(rejects, batches, PRICE_BATCH, F.col("trade_date")).drop("batch_date")
 
 
-def news_quarantine(items: DataFrame, quarantined_at: dt.datetime) -> DataFrame:
-    """Everything a news run quarantines: stale fetch days whole (as freshness, blamed on 'published'), and the
+def news_quarantine(items: DataFrame, quarantined_at: dt.datetime, per_fetch: bool = False) -> DataFrame:
+    """Everything a news run quarantines: stale batches whole (as freshness, blamed on 'published'), and the
     bad rows of the other batches; each row dated by the newest publication day of its batch (the fetch day
     when none is known)."""
-    batches = news_batches(items)
-    freshness = news_freshness(items)
+    batches = news_batches(items, per_fetch)
+    freshness = news_freshness(items, per_fetch=per_fetch)
     stale = stale_batch_rows(batches, freshness, NEWS_BATCH, "published", "rss_news", quarantined_at,
                              source_column="quarantine_source")
     fresh = fresh_batch_rows(batches, freshness, NEWS_BATCH).drop("batch_date")
-    bad = news_bad_rows(fresh, quarantined_at).withColumn("batch_date", utc_date("fetched_at"))
+    bad = news_batches(news_bad_rows(fresh, quarantined_at, per_fetch), per_fetch)
     rejects = stale.select(*NEWS_COLUMNS, "batch_date", "failed_expectation", "failed_column",
                            "quarantine_source", "quarantined_at").unionByName(bad)
     dated = with_quarantine_date(rejects, batches, NEWS_BATCH, utc_date("published"))
-    return (dated.withColumn("quarantine_date", F.coalesce("quarantine_date", F.col("batch_date")))
+    return (dated.withColumn("quarantine_date", F.coalesce("quarantine_date", utc_date("fetched_at")))
                  .drop("batch_date"))

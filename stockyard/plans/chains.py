@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stockyard.operators import assertions, incremental, landing, marts, quality, reshape, staging
 from stockyard.plans.queries import AS_OF, QUARANTINED_AT, _t
 from stockyard.session import new_work_dir
-from stockyard.sources.paths import audit_partition_layout, list_files
+from stockyard.sources.paths import audit_partition_layout, misplaced_files
 from stockyard.sources.sinks import (
     path_exists, read_partitioned_table, read_store, replace_table, upsert_partitions, write_quarantine,
     write_table,
@@ -65,19 +65,19 @@ def layout_ok(spark: SparkSession, store: str, log: RunLog, dataset: str) -> boo
         log.add("audit", dataset, 0, "first run")
         return True
     keys = landing.LAYOUTS[STORE_LAYOUT] if dataset != "financials" else landing.STATEMENT_PARTITIONS
-    violations = audit_partition_layout(list_files(spark, store), {dataset: keys}).count()
+    violations = misplaced_files(spark, store, keys).count()
     log.add("audit", dataset, violations, "blocked" if violations else "ok")
     return violations == 0
 
 
 def load_incremental(spark: SparkSession, staged: DataFrame, path: str, mark: str, keys: list[str], part: Column,
-                     log: RunLog, table: str) -> DataFrame:
+                     log: RunLog, table: str, keys_may_move: bool = False) -> DataFrame:
     """High-water filter against the stored table, upsert the delta, return the stored table."""
     target = read_partitioned_table(spark, path, staged.schema)
     delta = incremental.high_water_filter(staged, target, mark)
     n = delta.count()
     if n:
-        upsert_partitions(delta, path, part, keys, staged.schema)
+        upsert_partitions(delta, path, part, keys, staged.schema, keys_may_move)
     log.add("stage", table, n, "rows loaded")
     return read_partitioned_table(spark, path, staged.schema)
 
@@ -90,12 +90,14 @@ def _quarantine(bad: DataFrame, root: str, log: RunLog, source: str, partition_c
     log.add("quarantine", source, n, "rows rejected")
 
 
-def _assert(tables: dict[str, DataFrame], gold: str, log: RunLog) -> None:
+def _assert(tables: dict[str, DataFrame], gold: str, log: RunLog, as_of: dt.date) -> None:
+    """Store the assertion report; any failing error makes the run a failed one, warnings do not."""
     report = assertions.assertion_report(tables)
-    stored = write_table(report, f"{gold}/assertion_report/{AS_OF.isoformat()}-{new_suffix()}")
+    stored = write_table(report, f"{gold}/assertion_report/{as_of.isoformat()}-{new_suffix()}")
     verdict = assertions.verdict(stored)
     log.add("assert", "assertion_report", stored.count(),
             f"{verdict.errors} failing errors, {verdict.warnings} warnings")
+    log.add("run", "assertions", verdict.errors, "failed" if verdict.failed else "succeeded")
 
 
 # Company history is stored in a fixed number of ticker buckets, so a run rewrites at most that many small
@@ -198,7 +200,7 @@ def _assert_available(spark: SparkSession, stored: dict[str, DataFrame], gold: s
     }
     tables = {name: stored.get(name) if stored.get(name) is not None else spark.createDataFrame([], ddl)
               for name, ddl in templates.items()}
-    _assert(tables, gold, log)
+    _assert(tables, gold, log, as_of)
 
 
 def refresh_prices_company(spark: SparkSession, root: str) -> DataFrame:
@@ -300,13 +302,13 @@ def run_news(spark: SparkSession, warehouse: str, feeds: DataFrame, landed_items
         landing.land_news_items(items, universe, store, STORE_LAYOUT)
         log.add("land", "news", None, "items merged into ticker and publication-day partitions")
     fetched = configured.select(*quality.NEWS_COLUMNS)
-    bad = quality.news_quarantine(fetched, quarantined_at)
+    bad = quality.news_quarantine(fetched, quarantined_at, per_fetch=True)
     _quarantine(bad, qroot, log, "rss_news", partition_cols=("quarantine_source", "ticker", "quarantine_date"))
-    stale = quality.news_freshness(fetched).where(F.col("stale"))
+    stale = quality.news_freshness(fetched, per_fetch=True).where(F.col("stale"))
     log.add("freshness", "rss_news", stale.count(), "stale fetch batches")
     landed = landing.read_landed_news(spark, store).withColumn("source", F.lit(None).cast("string"))
     stg = load_incremental(spark, staging.stage_news(landed), stg_path, "published_at", ["ticker", "article_id"],
-                           _month("published_at"), log, "stg_news")
+                           _month("published_at"), log, "stg_news", keys_may_move=True)
     report = assertions.key_uniqueness_violations({"stage_news": stg}, [("stage_news", ("ticker", "article_id"), True)])
     nn = assertions.not_null_violations({"stage_news": stg}, [("stage_news", ("article_id", "ticker", "published_at"))])
     log.add("assert", "stg_news", report.agg(F.sum("violations")).first()[0], "key violations")

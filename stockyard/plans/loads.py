@@ -39,7 +39,8 @@ def year_of(column: str) -> Column:
 
 
 def incremental_load(spark: SparkSession, root: str, staged_first: DataFrame, staged_all: DataFrame,
-                     mark: str, keys: list[str], part: Column, per: list[str] | None = None) -> DataFrame:
+                     mark: str, keys: list[str], part: Column, per: list[str] | None = None,
+                     keys_may_move: bool = False) -> DataFrame:
     """Build the target from ``staged_first``, then run one incremental load of ``staged_all``: the high-water
     filter on ``mark`` (table-wide, or per key with ``per``) and an upsert by ``keys``."""
     schema = staged_first.schema
@@ -47,7 +48,7 @@ def incremental_load(spark: SparkSession, root: str, staged_first: DataFrame, st
     target = read_partitioned_table(spark, root, schema)
     delta = incremental.high_water_filter(staged_all, target, mark, per=per)
     if not delta.isEmpty():
-        upsert_partitions(delta, root, part, keys, schema)
+        upsert_partitions(delta, root, part, keys, schema, keys_may_move)
     return read_partitioned_table(spark, root, schema)
 
 
@@ -72,7 +73,7 @@ def incremental_news_upsert(spark: SparkSession, root: str) -> DataFrame:
     items = _t(spark, root, "news_items")
     return incremental_load(spark, new_work_dir(spark, "stg_news"),
                             staging.stage_news(_before_cutoff(items)), staging.stage_news(items),
-                            "published_at", ["ticker", "article_id"], month_of("published_at"))
+                            "published_at", ["ticker", "article_id"], month_of("published_at"), keys_may_move=True)
 
 
 def incremental_company_load(spark: SparkSession, root: str) -> DataFrame:
@@ -139,16 +140,9 @@ def _quarantine_root(work: str) -> str:
 
 def land_price_bars(spark: SparkSession, root: str) -> DataFrame:
     """Audit the store's layout, land bars by ticker and trade day, quarantine rejects and stale batches."""
-    from stockyard.sources.paths import audit_partition_layout, list_files
-    from stockyard.sources.sinks import path_exists
-
     bars, universe = _t(spark, root, "price_bars"), _t(spark, root, "universe")
     work = new_work_dir(spark, "bronze")
     store = f"{work}/stock_prices"
-    if path_exists(spark, store):
-        violations = audit_partition_layout(list_files(spark, store))
-        if not violations.isEmpty():
-            raise RuntimeError(f"raw price store {store} has files outside the partition layout")
     landing.land_price_bars(bars, universe, store)
     rejects = quality.price_quarantine(landing.restrict_to_universe(bars, universe), QUARANTINED_AT)
     write_quarantine(rejects, _quarantine_root(work), rejects.schema)
@@ -175,10 +169,10 @@ def land_statements(spark: SparkSession, root: str) -> DataFrame:
     store = f"{work}/financials"
     landing.land_statements(long, universe, wide, store, AS_OF)
     configured = landing.restrict_to_universe(long, universe)
-    rejects = (quality.statement_bad_rows(configured, QUARANTINED_AT)
-               .withColumn("quarantine_date", F.lit(AS_OF)))
-    write_quarantine(rejects, _quarantine_root(work), rejects.schema)
     stale = (quality.financials_freshness(long, wide, AS_OF).where(F.col("stale")).select("ticker"))
+    fresh = configured.join(stale, on="ticker", how="left_anti")
+    rejects = quality.statement_bad_rows(fresh, QUARANTINED_AT).withColumn("quarantine_date", F.lit(AS_OF))
+    write_quarantine(rejects, _quarantine_root(work), rejects.schema)
     stale_rows = (configured.where(F.col("statement") == "income").join(stale, on="ticker", how="left_semi")
                   .withColumn("failed_expectation", F.lit("freshness")).withColumn("failed_column", F.lit("year"))
                   .withColumn("source", F.lit("sec_edgar"))
@@ -193,7 +187,8 @@ def land_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def land_news_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Parse feeds and merge the items into ticker and publication-day partitions."""
-    from stockyard.sources.feeds import parse_news_feed
+    from stockyard.sources.feeds import feeds_without_items, parse_news_feed
+    from stockyard.sources.sinks import write_table
 
     feeds, universe = _t(spark, root, "news_feeds"), _t(spark, root, "universe")
     items = parse_news_feed(feeds)
@@ -202,9 +197,10 @@ def land_news_feeds(spark: SparkSession, root: str) -> DataFrame:
     landing.land_news_items(items, universe, store)
     fetched = (landing.restrict_to_universe(items, universe).withColumn("source", F.lit(None).cast("string"))
                .select(*quality.NEWS_COLUMNS))
-    rejects = quality.news_quarantine(fetched, QUARANTINED_AT)
+    rejects = quality.news_quarantine(fetched, QUARANTINED_AT, per_fetch=True)
     write_quarantine(rejects, _quarantine_root(work), rejects.schema,
                      partition_cols=("quarantine_source", "ticker", "quarantine_date"))
+    write_table(feeds_without_items(landing.restrict_to_universe(feeds, universe), items), f"{work}/failed_feeds")
     return landing.read_landed_news(spark, store)
 
 

@@ -1,7 +1,7 @@
 """Named jobs over the landed tables under one root folder.
 
 Every job takes ``(spark, root)``, reads the landed tables it needs from ``root`` and returns a DataFrame. Jobs
-that stand for a load into a stored table (incremental loads, landing, streaming) write under a fresh folder
+that stand for a table (staged tables, marts, incremental loads, landing, streaming) write it under a fresh folder
 below the session's checkpoint root and return the stored table read back.
 """
 
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import marts, quality, reshape, staging
-from stockyard.session import configure
+from stockyard.session import configure, new_work_dir
 from stockyard.sources.feeds import parse_news_feed as parse_feed_items
 from stockyard.sources.payloads import parse_company_payload as parse_payloads
+from stockyard.sources.sinks import replace_table
 from stockyard.sources.tables import read_table
 from stockyard.sources.tables import restrict_to_universe as semi_join_universe
 
@@ -29,48 +30,55 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a job's table in full and return it read back."""
+    path = new_work_dir(table.sparkSession, name)
+    replace_table(table, path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 # ---- staged tables -------------------------------------------------------------------------------------------
 
 def stage_prices(spark: SparkSession, root: str) -> DataFrame:
     """Staged daily prices: one row per ticker and trade day, the latest fetch winning."""
-    return staging.stage_prices(_t(spark, root, "price_bars"))
+    return _stored(staging.stage_prices(_t(spark, root, "price_bars")), "stg_stock_prices")
 
 
 def stage_company(spark: SparkSession, root: str) -> DataFrame:
     """Staged company rows: one typed row per ticker and UTC fetch day from the JSON records."""
-    return staging.stage_company(_t(spark, root, "company_payloads"))
+    return _stored(staging.stage_company(_t(spark, root, "company_payloads")), "stg_company_info")
 
 
 def stage_financials(spark: SparkSession, root: str) -> DataFrame:
     """Staged statements: the best-confidence row per ticker, statement, line item and fiscal year."""
-    return staging.stage_financials(_t(spark, root, "statement_lines"))
+    return _stored(staging.stage_financials(_t(spark, root, "statement_lines")), "stg_financials")
 
 
 def stage_news(spark: SparkSession, root: str) -> DataFrame:
     """Staged news: one row per ticker and article (id, else link), the latest-arrived copy winning."""
-    return staging.stage_news(_t(spark, root, "news_items"))
+    return _stored(staging.stage_news(_t(spark, root, "news_items")), "stg_news")
 
 
 def company_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Staged company rows with margins, returns and growth rescaled to percentages."""
-    return staging.company_metrics(stage_company(spark, root))
+    return _stored(staging.company_metrics(stage_company(spark, root)), "int_company_metrics")
 
 
 def financials_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Six line items and free cash flow per ticker and fiscal year."""
-    return reshape.pivot_financials(stage_financials(spark, root))
+    return _stored(reshape.pivot_financials(stage_financials(spark, root)), "int_financials_pivot")
 
 
 # ---- marts ---------------------------------------------------------------------------------------------------
 
 def company_mart(spark: SparkSession, root: str) -> DataFrame:
     """The latest company metrics row of every ticker."""
-    return marts.company_mart(company_metrics(spark, root))
+    return _stored(marts.company_mart(company_metrics(spark, root)), "mart_company")
 
 
 def health_score_mart(spark: SparkSession, root: str) -> DataFrame:
     """Sector-adjusted 0-9 health score and label per ticker."""
-    return marts.health_score_mart(company_metrics(spark, root), financials_pivot(spark, root))
+    return _stored(marts.health_score_mart(company_metrics(spark, root), financials_pivot(spark, root)), "mart_health_score")
 
 
 def health_score_history(spark: SparkSession, root: str) -> DataFrame:
@@ -80,12 +88,12 @@ def health_score_history(spark: SparkSession, root: str) -> DataFrame:
 
 def price_history_mart(spark: SparkSession, root: str) -> DataFrame:
     """Staged daily bars of every ticker, for serving."""
-    return marts.price_history_mart(stage_prices(spark, root))
+    return _stored(marts.price_history_mart(stage_prices(spark, root)), "mart_price_history")
 
 
 def news_mart(spark: SparkSession, root: str) -> DataFrame:
     """Staged articles per ticker, for serving."""
-    return marts.news_mart(stage_news(spark, root))
+    return _stored(marts.news_mart(stage_news(spark, root)), "mart_news")
 
 
 SCREEN_SECTOR = "Technology"
@@ -206,8 +214,8 @@ def financials_freshness(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_stale_batches(spark: SparkSession, root: str) -> DataFrame:
     """Whole batches rejected as stale, with their labels and quarantine dates."""
     wide = _t(spark, root, "statement_wide")
-    return quality.quarantine_stale_batches(_t(spark, root, "price_bars"), _t(spark, root, "news_items"),
-                                            reshape.unpivot_statement(wide), wide, AS_OF)
+    return _stored(quality.quarantine_stale_batches(_t(spark, root, "price_bars"), _t(spark, root, "news_items"),
+                                            reshape.unpivot_statement(wide), wide, AS_OF), "quarantine_stale")
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,15 @@ the new rows win per key, and writes the partitions back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from stockyard.operators.windows import latest_per_key
+from stockyard.session import new_work_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -41,10 +43,38 @@ def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     """The rows of a partitioned store, or None when it does not exist yet (a first run)."""
     if not path_exists(spark, root):
         return None
-    try:
-        return spark.read.schema(schema).option("basePath", root).parquet(root)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).option("basePath", root).parquet(root)
+
+
+def in_partitions(existing: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows of ``existing`` in the partitions listed in ``touched``; a NULL partition value matches itself."""
+    named = touched.select(*[F.col(c).alias(f"__{c}") for c in partition_cols]).distinct()
+    same = reduce(and_, [existing[c].eqNullSafe(named[f"__{c}"]) for c in partition_cols])
+    return existing.join(named, same, "left_semi")
+
+
+def replace_partitions(survivors: DataFrame, touched: DataFrame, root: str, partition_cols: Sequence[str],
+                       sort_cols: Sequence[str] = ()) -> None:
+    """Write the merged rows of all ``touched`` partitions.
+
+    The rows are written to a work folder first: they are worked out once, and stay there if the run stops while
+    partitions are being replaced. A partition that lost all its rows (its keys moved elsewhere) gets one row
+    without values in place of its old content; ``stored_rows`` leaves such rows out.
+    """
+    spark = survivors.sparkSession
+    stored = write_table(survivors, new_work_dir(spark, "merged"))
+    values = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in partition_cols else F.col(f.name)
+              for f in survivors.schema.fields]
+    filled = stored.select(*[F.col(c).alias(f"__{c}") for c in partition_cols]).distinct()
+    emptied = touched.select(*partition_cols).distinct()
+    same = reduce(and_, [emptied[c].eqNullSafe(filled[f"__{c}"]) for c in partition_cols])
+    write_partitions(stored.unionByName(emptied.join(filled, same, "left_anti").select(*values)), root, partition_cols,
+                     sort_cols)
+
+
+def stored_rows(store: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """A store's rows without those that stand for an emptied partition."""
+    return store.dropna("all", subset=[c for c in store.columns if c not in partition_cols])
 
 
 _SPREAD = "__spread"
@@ -85,17 +115,17 @@ def merge_partitions(new: DataFrame, root: str, partition_cols: Sequence[str], k
     spark = new.sparkSession
     existing = read_store(spark, root, schema)
     columns = [f.name for f in schema.fields]
-    merged = new.select(*columns)
-    if existing is not None:
-        touched = new.select(*partition_cols)
-        if keys_may_move:
-            homes = key_semi_join(existing.select(*key_cols, *partition_cols), new, key_cols)
-            touched = touched.unionByName(homes.select(*partition_cols))
-        touched = touched.distinct()
-        old = existing.join(touched, on=list(partition_cols), how="left_semi").select(*columns)
-        merged = merged.unionByName(old)
-    survivors = latest_per_key(merged, key_cols, order)
-    write_partitions(survivors, root, partition_cols, sort_cols)
+    if existing is None:
+        write_partitions(latest_per_key(new.select(*columns), key_cols, order), root, partition_cols, sort_cols)
+        return
+    existing = stored_rows(existing, partition_cols)
+    new = write_table(new.select(*columns), new_work_dir(spark, "delta"))
+    touched = new.select(*partition_cols)
+    if keys_may_move:
+        homes = key_semi_join(existing.select(*key_cols, *partition_cols), new, key_cols)
+        touched = touched.unionByName(homes.select(*partition_cols))
+    merged = new.unionByName(in_partitions(existing, touched, partition_cols).select(*columns))
+    replace_partitions(latest_per_key(merged, key_cols, order), touched, root, partition_cols, sort_cols)
 
 
 def date_partition_columns(date_col: str) -> list[Column]:
@@ -128,21 +158,22 @@ def write_quarantine(bad: DataFrame, root: str, schema: StructType,
     existing = read_store(spark, root, schema)
     old = None
     if existing is not None:
-        touched = new.select(*partition_cols).distinct()
-        old = existing.join(touched, on=list(partition_cols), how="left_semi").select(*columns)
+        old = in_partitions(existing, new, partition_cols).select(*columns)
     write_partitions(append_distinct(old, new), root, partition_cols)
 
 
 PART = "__part"
 
 
-def upsert_partitions(delta: DataFrame, root: str, part: Column, keys: Sequence[str], schema: StructType) -> None:
+def upsert_partitions(delta: DataFrame, root: str, part: Column, keys: Sequence[str], schema: StructType,
+                      keys_may_move: bool = False) -> None:
     """Upsert ``delta`` by key into a table partitioned by the derived column ``part`` (for example the month
     of a date): delta rows replace stored rows of the same key, other rows stay, and only partitions the
     delta touches are read and rewritten. ``schema`` is the table's schema without the partition column.
 
-    A key can move between partitions when the partition comes from a non-key column (a re-dated article):
-    the partitions where the delta's keys live now are found from the key columns alone and rewritten too.
+    A key can move between partitions when the partition comes from a non-key column (a re-dated article). With
+    ``keys_may_move`` the partitions where the delta's keys live now are found from the key columns and rewritten
+    too; without it, no other partition is read.
     """
     from stockyard.operators.incremental import key_semi_join, upsert_by_key
 
@@ -151,17 +182,20 @@ def upsert_partitions(delta: DataFrame, root: str, part: Column, keys: Sequence[
     new = delta.select(*columns).withColumn(PART, part)
     full_schema = StructType(schema.fields + [StructField(PART, StringType(), True)])
     existing = read_store(spark, root, full_schema)
-    merged = new
-    if existing is not None:
-        homes = key_semi_join(existing.select(*keys, PART), new.select(*keys), keys).select(PART)
-        touched = new.select(PART).unionByName(homes).distinct()
-        old = existing.join(touched, on=PART, how="left_semi")
-        merged = upsert_by_key(old.select(*columns, PART), new, keys)
-    write_partitions(merged, root, [PART])
+    if existing is None:
+        write_partitions(new, root, [PART])
+        return
+    existing = stored_rows(existing, [PART])
+    new = write_table(new, new_work_dir(spark, "delta"))
+    touched = new.select(PART)
+    if keys_may_move:
+        touched = touched.unionByName(key_semi_join(existing.select(*keys, PART), new.select(*keys), keys).select(PART))
+    old = in_partitions(existing, touched, [PART]).select(*columns, PART)
+    replace_partitions(upsert_by_key(old, new, keys), touched, root, [PART])
 
 
 def read_partitioned_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
     """A table written by ``upsert_partitions``, without its partition column; None before the first write."""
     full_schema = StructType(schema.fields + [StructField(PART, StringType(), True)])
     store = read_store(spark, root, full_schema)
-    return None if store is None else store.select(*[f.name for f in schema.fields])
+    return None if store is None else stored_rows(store, [PART]).select(*[f.name for f in schema.fields])
