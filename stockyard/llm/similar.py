@@ -116,12 +116,15 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = SH
     described = spark.read.parquet(f"{folder}/described")
 
     # One document stands for all with the same set.
-    sets = (described.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "print")
-            .agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix")))
+    (described.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "print")
+     .agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix")).write.parquet(f"{folder}/sets"))
+    sets = spark.read.parquet(f"{folder}/sets")
     # Groups: the same size and the same prefix. The smallest node names the group.
     members = sets.select("node", "n_shingles", F.xxhash64("prefix").alias("prefix_key"), "prefix")
-    groups = members.groupBy("n_shingles", "prefix_key").agg(F.min("node").alias("group"), F.first("prefix").alias("prefix"),
-                                                             F.count("*").alias("size"))
+    (members.groupBy("n_shingles", "prefix_key")
+     .agg(F.min("node").alias("group"), F.first("prefix").alias("prefix"), F.count("*").alias("size"))
+     .write.parquet(f"{folder}/groups"))
+    groups = spark.read.parquet(f"{folder}/groups")
     postings = groups.select("group", "n_shingles", "size", F.explode("prefix").alias("shingle"))
     wanted = postings.groupBy("shingle").agg(F.sum("size").alias("times")).where("times > 1").select("shingle")
     (postings.join(wanted, "shingle")
