@@ -176,11 +176,12 @@ def run_prices_company(spark: SparkSession, warehouse: str, bars: DataFrame, pay
         "health_score_mart": spark.read.parquet(f"{gold}/mart_health_score"),
         "financials_pivot": pivot,
     }
-    _assert_available(spark, stored, gold, log)
+    _assert_available(spark, stored, gold, log, as_of)
     return log.frame()
 
 
-def _assert_available(spark: SparkSession, stored: dict[str, DataFrame], gold: str, log: RunLog) -> None:
+def _assert_available(spark: SparkSession, stored: dict[str, DataFrame], gold: str, log: RunLog,
+                      as_of: dt.date) -> None:
     """Run the assertions over every table the warehouse holds; tables not built yet count as empty."""
     templates = {
         "stage_prices": "open_price double, high_price double, low_price double, close_price double, "
@@ -262,7 +263,7 @@ def run_financials(spark: SparkSession, warehouse: str, wide: DataFrame, landed_
     stored = {"stage_financials": stg, "financials_pivot": pivot, "company_metrics": metrics,
               "company_mart": marts.company_mart(metrics),
               "health_score_mart": spark.read.parquet(f"{gold}/mart_health_score")}
-    _assert_available(spark, stored, gold, log)
+    _assert_available(spark, stored, gold, log, as_of)
     return log.frame()
 
 
