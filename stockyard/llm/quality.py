@@ -19,17 +19,20 @@ LINE_LIMIT = 20
 MAX_REMOVED_PERCENT = 50
 
 
-def normal_line(line: Column) -> Column:
-    """A line as it is compared: lower case, one space between words, any digit as 0."""
-    return F.translate(F.lower(F.array_join(words(line), " ")), "123456789", "000000000")
+def normal_lines(text: Column) -> Column:
+    """The lines of a text as they are compared: lower case, one space between words, any digit as 0."""
+    flat = F.regexp_replace(F.translate(F.lower(text), "123456789", "000000000"), r"[\x20\x09\x0B-\x0D]+", " ")
+    return F.transform(F.split(flat, "\n"), lambda line: F.trim(line))
 
 
-def line_hashes(text: Column) -> Column:
-    """A hash for each line of a text; 0 for a line without words."""
-    def hashed(line: Column) -> Column:
-        return let(normal_line(line), lambda own: F.when(own == "", F.lit(0)).otherwise(F.xxhash64(own)))
+def line_hash(line: Column) -> Column:
+    """A hash for a normal line; 0 for a line without words."""
+    return F.when(line == "", F.lit(0)).otherwise(F.xxhash64(line))
+
 
-    return F.transform(F.split(text, "\n"), hashed)
+def line_hashes(text: Column) -> Column:
+    """A hash for each line of a text."""
+    return F.transform(normal_lines(text), line_hash)
 
 
 def repeated_words(windows: Column) -> Column:
@@ -95,11 +98,10 @@ def rate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(F.col(host_col), F.lit("")).alias("host"))
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    lines = F.split("text", "\n")
-    own_lines = (keyed.select("doc_id", "text_key", "host", F.explode_outer(F.arrays_zip(
-        line_hashes(F.col("text")).alias("line"), F.transform(lines, lambda x: F.size(words(x))).alias("size"),
-        F.transform(lines, lambda x, i: i).alias("number"))).alias("x"))
-        .select("doc_id", "text_key", "host", "x.*").where("line <> 0"))
+    described = F.transform(normal_lines(F.col("text")), lambda line, i: F.struct(
+        line_hash(line).alias("line"), F.size(F.split(line, " ")).alias("size"), i.alias("number")))
+    own_lines = (keyed.select("doc_id", "text_key", "host", F.explode_outer(described).alias("x"))
+                 .select("doc_id", "text_key", "host", "x.*").where("line <> 0"))
     removed = (own_lines.join(frequent_lines(docs, line_limit), ["host", "line"])
                .groupBy(F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_key"))
                .agg(F.collect_set(F.struct("number", "line", "size")).alias("removed")))
