@@ -54,22 +54,27 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` where the document holds the item, with the best ``similarity`` (0.8 or more).
 
-    Only windows that begin or end where a document begins or ends to share a shingle with some item are
-    fingerprinted: a window without a common shingle has similarity 0. Documents and items that are NULL, empty or
+    A window is fingerprinted where an item would begin, judged by the place of a shared shingle within the item, so
+    that every verbatim item has its own window. For changed passages, windows that begin or end where a document
+    begins or ends to share shingles are added. A window without a common shingle has similarity 0. Documents and items that are NULL, empty or
     (for a document) shorter than every item match nothing; rows that repeat an id count as one document.
     """
     items = (benchmark.select(F.col(item_col).alias("item_id"), shingles(item_text_col).alias("shingles"))
              .withColumn("length", F.size("shingles")))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
                         shingles(text_col).alias("shingles"))
-    known = items.select(F.explode_outer("shingles").alias("shingle"), "length").distinct()
+    known = (items.select(F.posexplode_outer("shingles").alias("offset", "shingle"), "length")
+             .groupBy("shingle", "length").agg(F.collect_set("offset").alias("offsets")))
     shared = (texts.select("doc_id", "text_key", F.posexplode_outer("shingles").alias("place", "shingle"))
               .join(known, "shingle").groupBy("doc_id", "text_key", "length")
-              .agg(F.sort_array(F.collect_set("place")).alias("places")))
+              .agg(F.sort_array(F.collect_set("place")).alias("places"),
+                   F.array_distinct(F.flatten(F.collect_list(F.transform(
+                       "offsets", lambda o: F.greatest(F.col("place") - o, F.lit(0)))))).alias("aligned")))
     # Runs of shared shingles: a window may begin where a run begins, or end where a run ends.
     begins = F.filter("places", lambda p, i: (i == 0) | (F.get("places", F.greatest(i - 1, F.lit(0))) < p - 1))
     ends = F.filter("places", lambda p, i: F.coalesce(F.get("places", i + 1) > p + 1, F.lit(True)))
-    starts = F.array_union(begins, F.transform(ends, lambda p: F.greatest(p - F.col("length") + 1, F.lit(0))))
+    edges = F.array_union(begins, F.transform(ends, lambda p: F.greatest(p - F.col("length") + 1, F.lit(0))))
+    starts = F.array_union("aligned", edges)
     wanted = shared.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "length", starts.alias("starts"))
     windows = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
                .select("doc_id", "length", F.explode_outer(let(F.col("shingles"), lambda own: F.transform(

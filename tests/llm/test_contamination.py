@@ -29,3 +29,11 @@ def test_changed_passages_and_odd_rows(spark, odd_docs, no_docs):
     assert set(found) == {(1, 10), (2, 10), (None, 10)} and found[1, 10] == 1.0
     assert {r.doc_id for r in leave_out_benchmark(docs, items).collect()} == {3, 4, 6}
     assert find_benchmark_items(odd_docs, items).count() == find_benchmark_items(no_docs, items).count() == 0
+
+
+def test_items_that_overlap_are_found_inside_a_longer_quote(spark):
+    source = prose(75, 120).split()
+    items = spark.createDataFrame([(i, " ".join(source[i:i + 60])) for i in (0, 30, 60)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, f"{prose(76, 80)} {' '.join(source[20:100])} {prose(77, 80)}"), (2, prose(78, 200))],
+                                 "doc_id bigint, text string")
+    assert [(r.doc_id, r.item_id, r.similarity) for r in find_benchmark_items(docs, items).collect()] == [(1, 30, 1.0)]
