@@ -15,6 +15,8 @@ from stockyard.sources.tables import read_table
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 # A line may stand in this many different documents of one host.
 LINE_LIMIT = 20
+# So many word windows, those with the smallest hashes, tell whether a text has content of its own.
+OWN_WINDOWS = 32
 # A document is rejected when more than this share of its words stood in removed lines.
 MAX_REMOVED_PERCENT = 50
 
@@ -73,16 +75,36 @@ def measured(docs: DataFrame) -> DataFrame:
 def frequent_lines(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """Lines that stand in more than ``limit`` different documents of their host: ``host``, ``line`` (its hash).
 
-    Copies of one text are not different documents. They mostly share the smallest hash of their word windows, so
-    documents are counted by that hash, and a line counts as frequent only where at least a quarter of the documents
-    that hold it differ so. Both counts combine before each shuffle, however common a line or large a host is.
+    Equal texts are one document. Only lines in more than ``limit`` texts are looked at further. A text with content of its
+    own beside them counts as a document, however much of it is a template. In a near copy, the other lines are changed
+    versions of common ones and mostly hold the same word windows; such texts are counted by their smallest window hash,
+    or as one document if fewer than a quarter of them differ in it.
     """
-    lines = (docs.select("host", F.array_min(window_hashes(words(F.col("text")), 3, short=True)).alias("sketch"),
-                         F.array_distinct(line_hashes(F.col("text"))).alias("lines"))
-             .select("host", "sketch", F.explode_outer("lines").alias("line")).where("line <> 0"))
-    return (lines.groupBy("host", "line", "sketch").agg(F.count("*").alias("copies"))
-            .groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("copies").alias("documents"))
-            .where((F.col("different") > limit) & (4 * F.col("different") >= F.col("documents")))
+    texts = docs.select("host", F.xxhash64("text").alias("text_key"), "text")
+    held = (texts.select("host", "text_key", F.explode_outer(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
+            .where("line <> 0").distinct())
+    common = held.groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > limit).drop("texts")
+    shared = held.join(common, ["host", "line"])
+    holders = texts.join(shared.groupBy("host", "text_key").agg(F.collect_set("line").alias("common")), ["host", "text_key"])
+
+    def line_windows(of_common: bool) -> Column:
+        chosen = F.filter(normal_lines(F.col("text")), lambda line: (line != "") & (
+            F.array_contains("common", line_hash(line)) == of_common))
+        return F.array_distinct(F.flatten(F.transform(chosen, lambda line: window_hashes(F.split(line, " "), 3, short=True))))
+
+    known = (holders.select("host", F.explode_outer(line_windows(True)).alias("window")).distinct()
+             .withColumn("known", F.lit(True)))
+    judged = (holders.select("host", "text_key", F.array_min(window_hashes(words(F.col("text")), 3, short=True)).alias("sketch"),
+                             F.explode_outer(F.slice(F.sort_array(line_windows(False)), 1, OWN_WINDOWS)).alias("window"))
+              .join(known, ["host", "window"], "left").groupBy("host", "text_key")
+              .agg(F.first("sketch").alias("sketch"), (2 * F.count("known") < F.count("window")).alias("own")))
+    copies = F.coalesce(F.sum(F.when(F.col("sketch").isNotNull(), F.col("texts"))), F.lit(0))
+    return (shared.join(judged, ["host", "text_key"])
+            .groupBy("host", "line", F.when(~F.col("own"), F.col("sketch")).alias("sketch")).agg(F.count("*").alias("texts"))
+            .groupBy("host", "line")
+            .agg(F.coalesce(F.sum(F.when(F.col("sketch").isNull(), F.col("texts"))), F.lit(0)).alias("different"),
+                 F.count("sketch").alias("sketches"), copies.alias("copies"))
+            .where(F.col("different") + F.when(4 * F.col("sketches") >= F.col("copies"), F.col("sketches")).otherwise(1) > limit)
             .select("host", "line"))
 
 

@@ -71,3 +71,22 @@ def test_kept_documents_lose_shared_lines_only(hosted):
     rows = {r.doc_id: r.text for r in kept.collect()}
     assert sorted(rows) == [*range(30), *range(200, 230), *range(300, 330)]
     assert all(rows[i] == "\n".join(x for x in texts[i].split("\n") if "RESERVED" not in x) for i in rows)
+
+
+def in_lines(text: str) -> str:
+    own = text.split()
+    return "\n".join(" ".join(own[k:k + 20]) for k in range(0, len(own), 20))
+
+
+def test_lines_of_a_template_go_and_copies_do_not_hide_a_line(spark):
+    """40 documents are nine tenths template; 30 documents and 200 copies of one share a line; 300 are near copies."""
+    template, article = in_lines(prose(1, 360)), prose(2, 400).split()
+    rows = [(i, f"{template}\n{prose(100 + i, 40)}", "a") for i in range(40)]
+    rows += [(1000 + i, f"{prose(1000 + min(i, 30), 80)}\nPrinted on paper", "b") for i in range(230)]
+    near = [" ".join([*article[:i], f"changed{i}", *article[i + 1:]]) for i in range(300)]
+    rows += [(2000 + i, in_lines(text), "c") for i, text in enumerate(near)]
+    found = {r.doc_id: (r.n_removed_words, r.kept) for r in rate_documents(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert {found[i] for i in range(40)} == {(360, False)}
+    assert {found[1000 + i] for i in range(230)} == {(3, True)}
+    assert {found[2000 + i] for i in range(300)} == {(0, True)}
