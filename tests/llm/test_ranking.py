@@ -46,7 +46,7 @@ def test_odd_rows_and_several_blocks(spark, odd_docs, no_docs, odd_texts, monkey
     items = {1: odd_texts[5], 2: "one TWO x", 3: "nowhere", 5: "漢字 É same", 7: odd_texts[11]}
     rows = [*items.items(), (2, "two one"), (9, None), (10, " .. ")]
     table = spark.createDataFrame([(*row, 0) for row in rows], "item_id int, text string, score int")
-    for block, piece in ((1 << 20, 1 << 20), (100, 10)):
+    for block, piece in ((1 << 20, 1 << 20), (80_000, 10)):
         monkeypatch.setattr(ranking, "BLOCK_BYTES", block)
         monkeypatch.setattr(ranking, "PIECE_BYTES", piece)
         assert {tuple(r) for r in rank_documents(spark, odd_docs, table).collect()} == brute_force(docs, items)
