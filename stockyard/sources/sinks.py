@@ -4,10 +4,16 @@ Partitioned writes use dynamic partition overwrite, so a job replaces exactly th
 a rerun of the same input rewrites the same partitions with the same content. A merge reads only the touched
 partitions of the existing store (a semi join on the partition values, which becomes a partition filter), lets
 the new rows win per key, and writes the partitions back.
+
+Replacing partitions means deleting their old files, so a run that stops halfway could lose rows. Every write
+therefore keeps its rows under ``_writes`` in the store first, and marks them ready. Only then are partitions
+replaced; the next write to the store (``finish_writes``) repeats what is ready and not done. Readers never see
+that folder, as its name begins with an underscore.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -20,12 +26,21 @@ from stockyard.operators.windows import latest_per_key
 from stockyard.session import new_work_dir
 
 
+WRITES, _SPREAD = "_writes", "__spread"
+# A writing task makes files of about so many bytes, in at most so many folders.
+FILE_BYTES, FOLDERS_PER_TASK = 128 << 20, 64
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of ``path``, and ``path`` as it names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists in its file system (any Hadoop-compatible store)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf).exists(hpath)
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -53,53 +68,77 @@ def in_partitions(existing: DataFrame, touched: DataFrame, partition_cols: Seque
     return existing.join(named, same, "left_semi")
 
 
-def replace_partitions(survivors: DataFrame, touched: DataFrame, root: str, partition_cols: Sequence[str],
-                       sort_cols: Sequence[str] = ()) -> None:
-    """Write the merged rows of all ``touched`` partitions.
-
-    The rows are written to a work folder first: they are worked out once, and stay there if the run stops while
-    partitions are being replaced. A partition that lost all its rows (its keys moved elsewhere) gets one row
-    without values in place of its old content; ``stored_rows`` leaves such rows out.
-    """
-    spark = survivors.sparkSession
-    stored = write_table(survivors, new_work_dir(spark, "merged"))
-    values = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in partition_cols else F.col(f.name)
-              for f in survivors.schema.fields]
-    filled = stored.select(*[F.col(c).alias(f"__{c}") for c in partition_cols]).distinct()
-    emptied = touched.select(*partition_cols).distinct()
-    same = reduce(and_, [emptied[c].eqNullSafe(filled[f"__{c}"]) for c in partition_cols])
-    write_partitions(stored.unionByName(emptied.join(filled, same, "left_anti").select(*values)), root, partition_cols,
-                     sort_cols)
-
-
-def stored_rows(store: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
-    """A store's rows without those that stand for an emptied partition."""
-    return store.dropna("all", subset=[c for c in store.columns if c not in partition_cols])
-
-
-_SPREAD = "__spread"
-
-
-def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = ()) -> None:
+def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = (),
+                     touched: DataFrame | None = None) -> None:
     """Replace the partitions present in ``df`` and leave all others alone. Empty input writes nothing.
 
-    Rows are range-partitioned on the partition columns and then ``sort_cols``, so a large partition is
-    spread over several tasks (several files, each sorted), while a small one is written by one task. The
-    number of writing tasks is the session's shuffle partition count, stated explicitly so that adaptive
-    execution does not merge many small output partitions into one writing task.
+    ``touched`` lists partitions that lose their old rows as well. One that has none in ``df`` (its keys moved
+    elsewhere) gets one row without values in place of its old content; ``stored_rows`` leaves such rows out.
+    """
+    spark = df.sparkSession
+    write = f"{root.rstrip('/')}/{WRITES}/{uuid.uuid4().hex}"
+    stored = write_table(df, f"{write}/rows")
+    if touched is not None:
+        values = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in partition_cols else F.col(f.name)
+                  for f in df.schema.fields]
+        filled = stored.select(*[F.col(c).alias(f"__{c}") for c in partition_cols]).distinct()
+        emptied = touched.select(*partition_cols).distinct()
+        same = reduce(and_, [emptied[c].eqNullSafe(filled[f"__{c}"]) for c in partition_cols])
+        emptied.join(filled, same, "left_anti").select(*values).write.parquet(f"{write}/emptied")
+    fs, folder = file_system(spark, write)
+    fs.createNewFile(file_system(spark, f"{write}/ready")[1])
+    _replace_partitions(spark, write, root, partition_cols, sort_cols)
+    fs.delete(folder, True)  # this call has made it
+
+
+def finish_writes(spark: SparkSession, root: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = ()) -> int:
+    """Repeat the writes to a store that stopped while they replaced partitions; returns how many.
+
+    Call it before a load reads the store. A write that stopped earlier, before its rows were complete, has not
+    touched the store and is left alone.
+    """
+    fs, folder = file_system(spark, f"{root.rstrip('/')}/{WRITES}")
+    if not fs.exists(folder):
+        return 0
+    found = [status.getPath() for status in fs.listStatus(folder)]
+    names = [path.toString() for path in sorted(found, key=lambda path: fs.getFileStatus(path).getModificationTime())]
+    left = [name for name in names if path_exists(spark, f"{name}/ready") and not path_exists(spark, f"{name}/done")]
+    for name in left:
+        _replace_partitions(spark, name, root, partition_cols, sort_cols)
+        fs.createNewFile(file_system(spark, f"{name}/done")[1])
+    return len(left)
+
+
+def _replace_partitions(spark: SparkSession, write: str, root: str, partition_cols: Sequence[str],
+                        sort_cols: Sequence[str]) -> None:
+    """Write the rows kept under ``write`` to their partitions; doing it again gives the same content.
+
+    Rows are range-partitioned on the partition columns and then ``sort_cols``, so a large partition is spread over
+    several tasks (several files, each sorted), while small ones share a task. The number of tasks follows the bytes
+    and folders to write; it is stated, so that adaptive execution does not merge thousands of small folders into one
+    task. A hash of the whole row ends the range key: even one partition that holds a large share of the rows is split,
+    the same way on every retry.
     """
-    if df.isEmpty():
+    rows = spark.read.parquet(f"{write}/rows")
+    if path_exists(spark, f"{write}/emptied"):
+        rows = rows.unionByName(spark.read.parquet(f"{write}/emptied"))
+    folders = rows.select(*partition_cols).distinct().count()
+    if not folders:
         return
+    fs, kept = file_system(spark, f"{write}/rows")
+    tasks = fs.getContentSummary(kept).getLength() // FILE_BYTES + folders // FOLDERS_PER_TASK + 1
     order = [*partition_cols, *[c for c in sort_cols if c not in partition_cols]]
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    # A hash of the whole row ends the range key, so even a single hot partition value (one ticker's day holding
-    # a large share of the rows) is split over several writing tasks, the same way on every retry.
-    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias(_SPREAD)
-    ranged = df.select("*", spread).repartitionByRange(tasks, *order, _SPREAD)
+    spread = F.xxhash64(*[F.col(c) for c in rows.columns]).alias(_SPREAD)
+    ranged = rows.select("*", spread).repartitionByRange(tasks, *order, _SPREAD)
     (ranged.sortWithinPartitions(*order, _SPREAD).drop(_SPREAD).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(root))
 
 
+def stored_rows(store: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """A store's rows without those that stand for an emptied partition."""
+    return store.dropna("all", subset=[c for c in store.columns if c not in partition_cols])
+
+
 def merge_partitions(new: DataFrame, root: str, partition_cols: Sequence[str], key_cols: Sequence[str],
                      order: Sequence[Column], schema: StructType, keys_may_move: bool = False,
                      sort_cols: Sequence[str] = ()) -> None:
@@ -113,6 +152,7 @@ def merge_partitions(new: DataFrame, root: str, partition_cols: Sequence[str], k
     from stockyard.operators.incremental import key_semi_join
 
     spark = new.sparkSession
+    finish_writes(spark, root, partition_cols, sort_cols)
     existing = read_store(spark, root, schema)
     columns = [f.name for f in schema.fields]
     if existing is None:
@@ -125,7 +165,7 @@ def merge_partitions(new: DataFrame, root: str, partition_cols: Sequence[str], k
         homes = key_semi_join(existing.select(*key_cols, *partition_cols), new, key_cols)
         touched = touched.unionByName(homes.select(*partition_cols))
     merged = new.unionByName(in_partitions(existing, touched, partition_cols).select(*columns))
-    replace_partitions(latest_per_key(merged, key_cols, order), touched, root, partition_cols, sort_cols)
+    write_partitions(latest_per_key(merged, key_cols, order), root, partition_cols, sort_cols, touched)
 
 
 def date_partition_columns(date_col: str) -> list[Column]:
@@ -149,17 +189,22 @@ def write_quarantine(bad: DataFrame, root: str, schema: StructType,
                      partition_cols: Sequence[str] = ("source", "ticker", "quarantine_date")) -> None:
     """Add rejected rows to the quarantine under source, ticker and date, keeping identical rows once.
 
-    Only touched partitions are read and rewritten; replaying the same rejects adds nothing and empty input
-    writes nothing.
+    Files are only ever added. Rows that the touched partitions already hold, told by a hash of all their columns,
+    are left out, so replaying the same rejects adds nothing, and repeating a write that stopped adds what was
+    missing. Empty input writes nothing.
     """
     spark = bad.sparkSession
     columns = [f.name for f in schema.fields]
-    new = bad.select(*columns)
-    existing = read_store(spark, root, schema)
-    old = None
+    work = new_work_dir(spark, "rejects")
+    new = write_table(bad.select(*columns).dropDuplicates(), work)
+    existing, row = read_store(spark, root, schema), F.xxhash64(*columns).alias("__row")
     if existing is not None:
-        old = in_partitions(existing, new, partition_cols).select(*columns)
-    write_partitions(append_distinct(old, new), root, partition_cols)
+        known = in_partitions(existing, new, partition_cols).select(row)
+        new = new.withColumn("__row", row).join(known, "__row", "left_anti").drop("__row")
+    if not new.isEmpty():
+        new.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(root)
+    fs, folder = file_system(spark, work)
+    fs.delete(folder, True)  # this call has made it
 
 
 PART = "__part"
@@ -181,6 +226,7 @@ def upsert_partitions(delta: DataFrame, root: str, part: Column, keys: Sequence[
     columns = [f.name for f in schema.fields]
     new = delta.select(*columns).withColumn(PART, part)
     full_schema = StructType(schema.fields + [StructField(PART, StringType(), True)])
+    finish_writes(spark, root, [PART])
     existing = read_store(spark, root, full_schema)
     if existing is None:
         write_partitions(new, root, [PART])
@@ -191,7 +237,7 @@ def upsert_partitions(delta: DataFrame, root: str, part: Column, keys: Sequence[
     if keys_may_move:
         touched = touched.unionByName(key_semi_join(existing.select(*keys, PART), new.select(*keys), keys).select(PART))
     old = in_partitions(existing, touched, [PART]).select(*columns, PART)
-    replace_partitions(upsert_by_key(old, new, keys), touched, root, [PART])
+    write_partitions(upsert_by_key(old, new, keys), root, [PART], touched=touched)
 
 
 def read_partitioned_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
