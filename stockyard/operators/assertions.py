@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockyard.operators.scoring import HEALTH_LABELS, MODERATE_MIN, STRONG_MIN
@@ -118,41 +118,52 @@ def _band_fail() -> Column:
     return label.isNotNull() & score.isNotNull() & (label != band)
 
 
-def assertion_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All table assertions in one report: assertion, table, column(s), violations, severity and status.
+def row_assertions(table: str) -> list[tuple[str, str, str, Column]]:
+    """Assertions on single rows of a table: assertion, column, severity, and the condition of a violation."""
+    found = [("not_null", c, "error", F.col(c).isNull()) for t, columns in NOT_NULL_ASSERTIONS if t == table for c in columns]
+    for t, column, low, high in RANGE_ASSERTIONS:
+        if t == table:
+            c = F.col(column).cast("double")
+            found.append(("accepted_range", column, "warn", c.isNotNull() & (F.isnan(c) | (c < F.lit(low)) | (c > F.lit(high)))))
+    if table == "health_score_mart":
+        found += [("accepted_values", "health_label", "error", _accepted_fail()),
+                  ("label_matches_score", "health_label", "error", _band_fail())]
+    return found
 
-    Each table is scanned once for its not-null, range and label counts (one aggregation) and once per key
-    assertion (a grouped count), instead of once per assertion.
+
+def observed(df: DataFrame, table: str) -> tuple[DataFrame, Observation]:
+    """``df`` with its row assertions counted on the way when it is written, so that the report needs no scan for them."""
+    counts = Observation()
+    return df.observe(counts, *[F.count_if(fails).alias(f"a{i}") for i, (*_, fails) in enumerate(row_assertions(table))]), counts
+
+
+def assertion_report(tables: Mapping[str, DataFrame], counted: Mapping[str, Observation] | None = None) -> DataFrame:
+    """The assertions on the given tables in one report: assertion, table, column(s), violations, severity and status.
+
+    Each table is scanned once for its not-null, range and label counts, unless ``counted`` holds what was observed while it
+    was written, and once per key assertion (a grouped count).
     """
-    parts = []
-    names = list(dict.fromkeys([t for t, _ in NOT_NULL_ASSERTIONS] + [t for t, *_ in KEY_ASSERTIONS]
-                               + [t for t, *_ in RANGE_ASSERTIONS]))
-    for table in names:
-        specs = []  # (assertion, column label, severity, count expression)
-        for t, columns in NOT_NULL_ASSERTIONS:
-            if t == table:
-                specs += [("not_null", c, "error", F.count_if(F.col(c).isNull())) for c in columns]
-        for t, column, low, high in RANGE_ASSERTIONS:
-            if t == table:
-                c = F.col(column).cast("double")
-                outside = c.isNotNull() & (F.isnan(c) | (c < F.lit(low)) | (c > F.lit(high)))
-                specs.append(("accepted_range", column, "warn", F.count_if(outside)))
-        if table == "health_score_mart":
-            specs += [("accepted_values", "health_label", "error", F.count_if(_accepted_fail())),
-                      ("label_matches_score", "health_label", "error", F.count_if(_band_fail()))]
-        if specs:
-            counts = tables[table].agg(*[expr.cast("long").alias(f"__a{i}") for i, (*_, expr) in enumerate(specs)])
-            rows = F.array(*[F.struct(F.lit(a).alias("assertion"), F.lit(col).alias("column_name"),
-                                      F.col(f"__a{i}").alias("violations"), F.lit(sev).alias("severity"))
-                             for i, (a, col, sev, _) in enumerate(specs)])
-            parts.append(counts.select(F.inline(rows)).withColumn("table_name", F.lit(table)))
-    keys = key_uniqueness_violations(tables).select(
+    parts, counted = [], counted or {}
+    for table, df in tables.items():
+        specs = row_assertions(table)
+        if not specs:
+            continue
+        if table in counted:
+            violations = [F.lit(counted[table].get[f"a{i}"]) for i in range(len(specs))]
+            df = df.sparkSession.range(1)
+        else:
+            violations = [F.col(f"a{i}") for i in range(len(specs))]
+            df = df.agg(*[F.count_if(fails).alias(f"a{i}") for i, (*_, fails) in enumerate(specs)])
+        rows = F.array(*[F.struct(F.lit(assertion).alias("assertion"), F.lit(column).alias("column_name"),
+                                  n.cast("long").alias("violations"), F.lit(severity).alias("severity"))
+                         for n, (assertion, column, severity, _) in zip(violations, specs)])
+        parts.append(df.select(F.inline(rows)).withColumn("table_name", F.lit(table)))
+    keys = key_uniqueness_violations(tables, [x for x in KEY_ASSERTIONS if x[0] in tables]).select(
         F.when(F.col("key_columns").contains(","), F.lit("unique_combination")).otherwise(F.lit("unique"))
          .alias("assertion"), F.col("key_columns").alias("column_name"), "violations",
         F.lit("error").alias("severity"), "table_name")
     out = reduce(lambda a, b: a.unionByName(b), parts + [keys])
-    status = F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    return out.withColumn("status", status).select(*REPORT_COLUMNS)
+    return out.withColumn("status", F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity"))).select(*REPORT_COLUMNS)
 
 
 @dataclass(frozen=True)

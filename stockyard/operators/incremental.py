@@ -8,8 +8,10 @@ NULL key values match each other, so reloading a NULL-keyed row replaces it inst
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,16 @@ def high_water_filter(src: DataFrame, target: DataFrame | None, column: str, per
     return src.where(mark.isNull() | above)
 
 
+def day_folders_after(day: dt.date) -> Column:
+    """Rows in ``year``/``month``/``date`` folders later than ``day``.
+
+    It compares folder names only, so a scan never lists or opens the folders that an earlier load has covered.
+    """
+    year, month, date = (F.lit(day.strftime(part)) for part in ("%Y", "%m", "%d"))
+    same_year, same_month = F.col("year") == year, F.col("month") == month
+    return (F.col("year") > year) | (same_year & ((F.col("month") > month) | (same_month & (F.col("date") > date))))
+
+
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -61,65 +73,51 @@ def upsert_by_key(target: DataFrame | None, delta: DataFrame, keys: Sequence[str
 # ---- type-2 history ------------------------------------------------------------------------------------------
 
 HISTORY_ATTRIBUTES = ("company_name", "description", "sector", "industry", "country")
-HISTORY_COLUMNS = ("ticker",) + HISTORY_ATTRIBUTES + ("valid_from", "valid_to")
 
 
-def _same(a: str, b: str, columns: Sequence[str]) -> Column:
-    return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns])
-
-
-def scd2_changes(history: DataFrame | None, current: DataFrame, run_time: Column, key: str = "ticker",
-                 order: str = "snapshot_date", check: Sequence[str] = HISTORY_ATTRIBUTES) -> DataFrame:
-    """The history rows one run writes: open versions it closes (with ``valid_to`` set) and versions it opens.
+def scd2_snapshot(history: DataFrame | None, current: DataFrame, run_time: Column, key: str = "ticker",
+                  order: str = "snapshot_date", check: Sequence[str] = HISTORY_ATTRIBUTES) -> DataFrame:
+    """The whole history after one run at ``run_time``.
 
-    Each key's latest current row is compared with its open version, NULL-safe, so NULL to a value is a
-    change. Unchanged keys write nothing; keys absent from ``current`` stay open.
+    Each key's latest current row is compared with its open version (NULL equals NULL): a difference closes that
+    version at the run time and opens another, a new key opens its first. Keys that are equal or absent from
+    ``current`` stay as they are. A run repeats cleanly: versions opened at its time or later are dropped first and
+    those it closed are open again, so corrected rows replace what the first attempt wrote.
     """
-    latest = latest_per_key(current, [key], [F.col(order).desc()]).select(key, *check)
     at = run_time.cast("timestamp_ntz")
-    opened_cols = [F.lit(None).cast("timestamp_ntz").alias("valid_to")]
-    if history is None:
-        return latest.select(key, *check, at.alias("valid_from"), *opened_cols).select(*HISTORY_COLUMNS)
-    open_ = history.where(F.col("valid_to").isNull()).withColumn("__open", F.lit(True))
-    cmp = open_.alias("h").join(latest.withColumn("__present", F.lit(True)).alias("c"), on=key, how="full_outer")
-    has_h, has_c = F.col("h.__open").isNotNull(), F.col("c.__present").isNotNull()
-    same = _same("h", "c", check)
-    close_old = cmp.where(has_h & has_c & ~same).select(
-        key, *[F.col(f"h.{c}").alias(c) for c in check], F.col("h.valid_from").alias("valid_from"),
-        at.alias("valid_to"))
-    open_new = cmp.where(has_c & (~has_h | ~same)).select(
-        key, *[F.col(f"c.{c}").alias(c) for c in check], at.alias("valid_from"), *opened_cols)
-    return close_old.unionByName(open_new).select(*HISTORY_COLUMNS)
+    versions = current.select(key, *check, at.alias("valid_from"), F.col(order).alias("__order"))
+    if history is not None:
+        before = history.where(F.col("valid_from") < at).select(key, *check, "valid_from")
+        versions = before.unionByName(versions, allowMissingColumns=True)
+    # Dealt out by key once, which serves all windows below.
+    versions = latest_per_key(versions.repartition(key), [key, "valid_from"], [F.col("__order").desc()])
+    return _closed(versions, "valid_from", key, check)
 
 
-def scd2_snapshot(history: DataFrame | None, current: DataFrame, run_time: Column, key: str = "ticker",
-                  order: str = "snapshot_date", check: Sequence[str] = HISTORY_ATTRIBUTES) -> DataFrame:
-    """The whole history after one run: earlier rows, with the versions the run closes and opens applied."""
-    changes = scd2_changes(history, current, run_time, key, order, check)
-    if history is None:
-        return changes
-    return upsert_by_key(history.select(*HISTORY_COLUMNS), changes, [key, "valid_from"])
+def _closed(rows: DataFrame, start: str, key: str, check: Sequence[str]) -> DataFrame:
+    """One version per run of consecutive rows with equal attributes, each closed where the next one starts.
+
+    The window is per key over its versions or snapshot days, so its size is bounded by the calendar.
+    """
+    w = Window.partitionBy(key).orderBy(start)
+    changed = reduce(or_, [~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in check], F.row_number().over(w) == 1)
+    starts = rows.select(key, start, *check).withColumn("__start", changed).where(F.col("__start"))
+    return starts.withColumn("__next", F.lead(start).over(w)).select(
+        key, *check, F.col(start).cast("timestamp_ntz").alias("valid_from"),
+        F.col("__next").cast("timestamp_ntz").alias("valid_to"))
 
 
 def company_history(staged: DataFrame, key: str = "ticker", order: str = "snapshot_date",
                     check: Sequence[str] = HISTORY_ATTRIBUTES) -> DataFrame:
-    """The history left by one snapshot run per snapshot day (run time: that day at 00:00), in one pass.
+    """The history left by one snapshot run per snapshot day (run time: that day at 00:00), in one pass."""
+    return _closed(staged, order, key, check)
 
-    Per key, each maximal run of consecutive snapshots with equal attributes is one version. The window is
-    per ticker over one row per snapshot day, so its size is bounded by the calendar, not by the data volume.
-    """
-    w = Window.partitionBy(key).orderBy(order)
-    prev = [F.lag(c).over(w) for c in check]
-    first = F.row_number().over(w) == 1
-    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(p) for c, p in zip(check, prev)])
-    marked = staged.select(key, order, *check).withColumn("__start", first | changed)
-    starts = marked.where(F.col("__start"))
-    wv = Window.partitionBy(key).orderBy(order)
-    versions = starts.withColumn("__next", F.lead(order).over(wv))
-    return versions.select(
-        key, *check,
-        F.col(order).cast("timestamp_ntz").alias("valid_from"),
-        F.col("__next").cast("timestamp_ntz").alias("valid_to"))
+
+def table_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that only one of two tables holds (or holds more often), with ``side`` 'left' or 'right'."""
+    columns = left.columns
+    only = lambda a, b, side: a.select(*columns).exceptAll(b.select(*columns)).withColumn("side", F.lit(side))
+    return only(left, right, "left").unionByName(only(right, left, "right"))
 
 
 def attribute_changes(history: DataFrame, key: str = "ticker", check: Sequence[str] = HISTORY_ATTRIBUTES) -> DataFrame:

@@ -18,7 +18,10 @@ from stockyard.operators.monitoring import latest_data_date as latest_dates
 from stockyard.operators.monitoring import source_status, ticker_run_metadata as run_metadata
 from stockyard.plans.queries import AS_OF, QUARANTINED_AT, _t
 from stockyard.session import new_work_dir
-from stockyard.sources.sinks import read_partitioned_table, read_store, upsert_partitions, write_quarantine
+from stockyard.sources.sinks import (
+    PART, finish_writes, read_partitioned_table, read_store, read_version, upsert_partitions, write_quarantine, write_table,
+    write_version,
+)
 
 # The first run of every two-run load sees what was fetched before this instant.
 FIRST_RUN_CUTOFF = "2025-12-15 00:00:00"
@@ -44,6 +47,7 @@ def incremental_load(spark: SparkSession, root: str, staged_first: DataFrame, st
     """Build the target from ``staged_first``, then run one incremental load of ``staged_all``: the high-water
     filter on ``mark`` (table-wide, or per key with ``per``) and an upsert by ``keys``."""
     schema = staged_first.schema
+    finish_writes(spark, root, [PART])
     upsert_partitions(staged_first, root, part, keys, schema)
     target = read_partitioned_table(spark, root, schema)
     delta = incremental.high_water_filter(staged_all, target, mark, per=per)
@@ -188,8 +192,6 @@ def land_statements(spark: SparkSession, root: str) -> DataFrame:
 def land_news_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Parse feeds and merge the items into ticker and publication-day partitions."""
     from stockyard.sources.feeds import feeds_without_items, parse_news_feed
-    from stockyard.sources.sinks import write_table
-
     feeds, universe = _t(spark, root, "news_feeds"), _t(spark, root, "universe")
     items = parse_news_feed(feeds)
     work = new_work_dir(spark, "bronze")
@@ -208,12 +210,35 @@ def land_news_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def company_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 company history as left by one snapshot run per snapshot day, written as a table."""
-    from stockyard.sources.sinks import write_table
-
     history = incremental.company_history(staging.stage_company(_t(spark, root, "company_payloads")))
     return write_table(history, new_work_dir(spark, "company_scd"))
 
 
+def extend_history(spark: SparkSession, root: str, staged: DataFrame, day: dt.date) -> DataFrame:
+    """One history run for ``day``: from the version that the run before left and the day's staged rows to its own."""
+    schema = incremental.company_history(staged.limit(0)).schema
+    before = read_version(spark, root, schema, before=day.isoformat())
+    history = incremental.scd2_snapshot(before, staged, F.lit(day.isoformat()).cast("timestamp_ntz"))
+    return write_version(history, root, day.isoformat())
+
+
+def company_history_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Company history after one stored run per snapshot day; fails if it differs from the one-pass history."""
+    work = new_work_dir(spark, "company_runs")
+    staged = staging.stage_company(_t(spark, root, "company_payloads"))
+    staged = write_table(staged.select("ticker", "snapshot_date", *incremental.HISTORY_ATTRIBUTES)
+                         .repartitionByRange("snapshot_date").sortWithinPartitions("snapshot_date"), f"{work}/staged")
+    history = incremental.company_history(staged)
+    days = [r[0] for r in staged.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    stored = spark.createDataFrame([], history.schema)
+    for day in days:
+        stored = extend_history(spark, f"{work}/history", staged.where(F.col("snapshot_date") == day), day)
+    different = incremental.table_differences(stored, history).first()
+    if different:
+        raise ValueError(f"the stored history and the one-pass history differ: {different}")
+    return stored
+
+
 def company_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     """When each company history version started and which attributes changed."""
     history = incremental.company_history(staging.stage_company(_t(spark, root, "company_payloads")))

@@ -54,6 +54,33 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+VERSION = "run="
+
+
+def write_version(df: DataFrame, root: str, version: str) -> DataFrame:
+    """Store a whole table as the version that a run leaves, and return it read back. Repeating a run replaces it.
+
+    Meant for small tables, such as a history of companies. Earlier versions stay, so a run can be repeated from what
+    it first saw.
+    """
+    path = f"{root.rstrip('/')}/{VERSION}{version}"
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_version(spark: SparkSession, root: str, schema: StructType, before: str | None = None) -> DataFrame | None:
+    """The newest complete version of a table, or the newest one that sorts before ``before``; None if there is none."""
+    if not path_exists(spark, root):
+        return None
+    fs, folder = file_system(spark, root)
+    names = sorted((status.getPath().getName() for status in fs.listStatus(folder)), reverse=True)
+    for name in names:
+        if name.startswith(VERSION) and (before is None or name < f"{VERSION}{before}") \
+                and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+    return None
+
+
 def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
     """The rows of a partitioned store, or None when it does not exist yet (a first run)."""
     if not path_exists(spark, root):

@@ -125,3 +125,25 @@ def test_incremental_price_load_rerun_changes_nothing(spark, sf001):
                               month_of("trade_date"))
     assert normalized(second.collect()) == rows1
     assert sum(rows1.values()) == staged.count()
+
+
+def test_repeated_history_run_replaces_its_version(spark):
+    from stockyard.plans.loads import extend_history
+    from stockyard.session import new_work_dir
+
+    root = new_work_dir(spark, "history-runs")
+    day = lambda n: dt.date(2026, 1, n)
+    staged = lambda n, *rows: spark.createDataFrame([(t, day(n), name, None, sector, None, None) for t, name, sector in rows], HIST)
+    versions = lambda df: [(r.ticker, r.company_name, r.sector, r.valid_from.day, r.valid_to and r.valid_to.day)
+                           for r in df.orderBy("ticker", "valid_from").collect()]
+    extend_history(spark, root, staged(5, ("A", "Alpha", "Tech"), ("B", "Beta", None)), day(5))
+    wrong = extend_history(spark, root, staged(6, ("A", "Alhpa", "Tech"), ("C", "Gamma", "Energy")), day(6))
+    assert versions(wrong) == [("A", "Alpha", "Tech", 5, 6), ("A", "Alhpa", "Tech", 6, None), ("B", "Beta", None, 5, None),
+                               ("C", "Gamma", "Energy", 6, None)]
+    # The corrected record is as before, so the version that closed is open again.
+    for _ in range(2):
+        right = extend_history(spark, root, staged(6, ("A", "Alpha", "Tech"), ("C", "Gamma", "Tech")), day(6))
+        assert versions(right) == [("A", "Alpha", "Tech", 5, None), ("B", "Beta", None, 5, None), ("C", "Gamma", "Tech", 6, None)]
+    later = extend_history(spark, root, staged(8, ("B", "Beta", "Energy")), day(8))
+    assert versions(later) == [("A", "Alpha", "Tech", 5, None), ("B", "Beta", None, 5, 8), ("B", "Beta", "Energy", 8, None),
+                               ("C", "Gamma", "Tech", 6, None)]
