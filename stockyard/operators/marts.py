@@ -7,10 +7,13 @@ financial side at run time when it is small and keeps a sort-merge join otherwis
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.operators.scoring import score_rows
+from stockyard.functions import not_missing
+from stockyard.operators.scoring import health_checks, score_rows
 from stockyard.operators.windows import latest_per_key
 
 
@@ -40,6 +43,11 @@ def health_score_mart(metrics: DataFrame, pivot: DataFrame) -> DataFrame:
     return scored.select(*HEALTH_COLUMNS)
 
 
+def health_check_report(metrics: DataFrame, pivot: DataFrame) -> DataFrame:
+    """Nine rows per ticker: each test of the health score with its value, its result and whether it counts."""
+    return health_checks(join_latest_financials(company_mart(metrics), pivot))
+
+
 def health_score_history(metrics: DataFrame, pivot: DataFrame) -> DataFrame:
     """The health score of every ticker and snapshot day, against the ticker's latest fiscal year."""
     scored = score_rows(join_latest_financials(metrics, pivot))
@@ -75,3 +83,29 @@ def sector_health_summary(mart: DataFrame, scores: DataFrame) -> DataFrame:
     return (joined.groupBy("sector", "health_label")
                   .agg(F.count(F.lit(1)).alias("tickers"),
                        F.avg(F.col("total_score").cast("double")).alias("mean_score")))
+
+
+RECENT_ARTICLES = 5
+PAGE_COLUMNS = ("ticker", "company_name", "sector", "current_price", "trailing_pe", "revenue", "trailing_eps",
+                "total_score", "health_label", "price_chart", "recent_news")
+
+
+def stock_pages(universe: DataFrame, company: DataFrame, scores: DataFrame, staged_prices: DataFrame, staged_news: DataFrame,
+                news_before: dt.datetime) -> DataFrame:
+    """One row per configured ticker with everything its page shows: header, key figures, score, price chart and news.
+
+    The chart lists all closing prices by date; a ticker has one a trading day, which bounds the list. The news are the
+    newest articles published before ``news_before``, newest first. Both lists are empty, not NULL, without entries.
+    """
+    tracked = company.join(universe.select("ticker").distinct(), "ticker", "left_semi")
+    charts = (staged_prices.where(not_missing("close_price")).groupBy("ticker")
+              .agg(F.sort_array(F.collect_list(F.struct("trade_date", "close_price"))).alias("price_chart")))
+    newest = Window.partitionBy("ticker").orderBy(F.desc("published_at"), "article_id")
+    article = F.struct("published_at", "headline", "summary", "source_name", "source_link").alias("article")
+    recent = (staged_news.where(F.col("published_at") < F.lit(news_before).cast("timestamp_ntz"))
+              .withColumn("place", F.row_number().over(newest)).where(F.col("place") <= RECENT_ARTICLES)
+              .groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("place", article))).alias("ranked")))
+    news = recent.select("ticker", F.transform("ranked", lambda x: x["article"]).alias("recent_news"))
+    pages = tracked.join(scores, "ticker", "left").join(charts, "ticker", "left").join(news, "ticker", "left")
+    empty = {c: F.coalesce(c, F.array().cast(pages.schema[c].dataType)) for c in ("price_chart", "recent_news")}
+    return pages.withColumns(empty).select(*PAGE_COLUMNS)

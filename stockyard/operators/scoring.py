@@ -68,6 +68,22 @@ def sector_score(flags: DataFrame, sector: str = "sector") -> DataFrame:
     return flags.withColumn("total_score", score)
 
 
+CHECK_COLUMNS = ("ticker", "check_name", "value", "passed", "counted")
+
+
+def health_checks(joined: DataFrame, sector: str = "sector") -> DataFrame:
+    """The nine tests of each row spelled out, one row each, so that a score can be explained.
+
+    ``value`` is the tested metric, ``passed`` whether it meets the test (never for a missing one), and ``counted`` whether
+    the row's sector counts the test in its score.
+    """
+    checks = F.array(*[
+        F.struct(F.lit(metric).alias("check_name"), F.col(metric).cast("double").alias("value"),
+                 (F.col(flag) == 1).alias("passed"), _counted(flag, F.col(sector)).alias("counted"))
+        for flag, metric, _, _ in HEALTH_TESTS])
+    return health_flags(joined).select("ticker", F.inline(checks)).select(*CHECK_COLUMNS)
+
+
 def label_for(score: Column) -> Column:
     return (F.when(score >= STRONG_MIN, F.lit("Strong"))
              .when(score >= MODERATE_MIN, F.lit("Moderate"))

@@ -153,6 +153,18 @@ def land_price_bars(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_landed_prices(spark, store)
 
 
+def price_landing_day_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Land bars in two loads into one folder per calendar day for all tickers; quarantine rejects and stale batches."""
+    bars, universe = _t(spark, root, "price_bars"), _t(spark, root, "universe")
+    work = new_work_dir(spark, "bronze")
+    store = f"{work}/stock_prices"
+    for fetched in (_before_cutoff(bars), bars.where(F.col("fetched_at") >= F.lit(FIRST_RUN_CUTOFF).cast("timestamp"))):
+        landing.land_price_bars(fetched, universe, store, "day")
+        rejects = quality.price_quarantine(landing.restrict_to_universe(fetched, universe), QUARANTINED_AT)
+        write_quarantine(rejects, _quarantine_root(work), rejects.schema)
+    return landing.read_landed_prices(spark, store)
+
+
 def land_company_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Land each company record as its ticker's snapshot for the fetch day."""
     payloads, universe = _t(spark, root, "company_payloads"), _t(spark, root, "universe")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import marts, quality, reshape, staging
+from stockyard.operators import marts, quality, ratios, reshape, staging
 from stockyard.session import configure, new_work_dir
 from stockyard.sources.feeds import parse_news_feed as parse_feed_items
 from stockyard.sources.payloads import parse_company_payload as parse_payloads
@@ -86,6 +86,26 @@ def health_score_history(spark: SparkSession, root: str) -> DataFrame:
     return marts.health_score_history(company_metrics(spark, root), financials_pivot(spark, root))
 
 
+def health_check_report(spark: SparkSession, root: str) -> DataFrame:
+    """The nine checks behind every ticker's health score: value, result and whether the sector counts it."""
+    return marts.health_check_report(company_metrics(spark, root), financials_pivot(spark, root))
+
+
+def filing_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Profitability, liquidity, debt, cash flow and growth per company and period, from its filings."""
+    return ratios.filing_ratios(_t(spark, root, "statement_lines"))
+
+
+def stock_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table behind the stock pages: header, figures, score, price chart and news per configured ticker."""
+    metrics = company_metrics(spark, root)
+    pages = marts.stock_pages(
+        _t(spark, root, "universe"), marts.company_mart(metrics), marts.health_score_mart(metrics, financials_pivot(spark, root)),
+        staging.stage_prices(_t(spark, root, "price_bars")), staging.stage_news(_t(spark, root, "news_items")),
+        dt.datetime.combine(AS_OF + dt.timedelta(days=1), dt.time()))
+    return _stored(pages, "mart_stock_pages")
+
+
 def price_history_mart(spark: SparkSession, root: str) -> DataFrame:
     """Staged daily bars of every ticker, for serving."""
     return _stored(marts.price_history_mart(stage_prices(spark, root)), "mart_price_history")
