@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,54 +43,67 @@ def scan_union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def file_schemas(listing: DataFrame) -> DataFrame:
-    """(path, schema) for every Parquet file of a listing, read from the file footers inside Spark tasks.
+def open_parquet(path: str):
+    """A Parquet file of any store that pyarrow reaches; only the parts that are asked for are read."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
 
-    ``listing`` holds absolute ``path`` values. Only footers are read, in parallel, with pyarrow.
-    """
-    schema_out = "path string, schema string"
+    fs, inner = pafs.FileSystem.from_uri(quote(path, safe="/:@=%") if "://" in path else path)
+    return pq.ParquetFile(fs.open_input_file(inner), coerce_int96_timestamp_unit="us")
 
-    def footers(batches):
-        import pandas as pd
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
 
+def file_schema(file):
+    """The Arrow schema of an open Parquet file; the old 96-bit timestamps are points in time."""
+    import pyarrow as pa
+
+    old = {c.path for c in map(file.schema.column, range(len(file.schema))) if c.physical_type == "INT96"}
+    return pa.schema([pa.field(f.name, pa.timestamp("us", "UTC") if f.name in old else f.type) for f in file.schema_arrow])
+
+
+def file_schemas(files: DataFrame) -> list:
+    """The different Arrow schemas among Parquet files (``path``), read from their footers inside Spark tasks."""
+    import pyarrow as pa
+
+    def footers(batches):
+        found = set()
         for batch in batches:
-            rows = []
-            for path in batch["path"]:
-                fs, inner = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-                with fs.open_input_file(inner) as handle:
-                    arrow_schema = pq.read_schema(handle)
-                fields = [f"{f.name}:{f.type}" for f in arrow_schema]
-                rows.append((path, ",".join(fields)))
-            yield pd.DataFrame(rows, columns=["path", "schema"])
+            found |= {file_schema(open_parquet(path)).serialize().to_pybytes() for path in batch["path"].to_pylist()}
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["schema"])
 
-    files = listing.where(F.col("path").endswith(".parquet")).select("path")
-    return files.mapInPandas(footers, schema_out)
+    schemas = sorted(bytes(r.schema) for r in files.mapInArrow(footers, "schema binary").distinct().collect())
+    return [pa.ipc.read_schema(pa.py_buffer(schema)) for schema in schemas]
 
 
-def read_drifting_tree(spark: SparkSession, root: str, partition_keys: Sequence[str] = ()) -> DataFrame:
+def read_drifting_tree(spark: SparkSession, root: str, partition_keys: Sequence[str] = (),
+                       columns: Sequence[str] | None = None) -> DataFrame:
     """Read a raw Parquet tree whose files drift in columns and numeric types, aligned by column name.
 
-    Footers are read in parallel and files are grouped by schema; each group is read on its own (so Spark
-    never merges conflicting footers) and the groups are unioned by name: absent columns are NULL and numeric
-    types widen (BIGINT and DOUBLE become DOUBLE). ``key=value`` folders named in ``partition_keys`` become
-    text columns, so a key such as ``0050`` keeps its leading zero.
+    Every task reads its files by their own schema, so neither paths nor conflicting footers meet anywhere; only the
+    different schemas reach the driver. Columns that a file lacks are NULL and numeric types widen (BIGINT and DOUBLE become
+    DOUBLE). ``key=value`` folders named in ``partition_keys`` become text columns, so a key such as ``0050`` keeps its
+    leading zero. ``columns`` limits what is read.
     """
-    from pyspark.sql.types import StringType, StructField
-
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-               .select(F.regexp_replace("path", "^file:", "").alias("path")))
-    groups = (file_schemas(listing).groupBy("schema")
-              .agg(F.collect_list("path").alias("paths")).collect())
-    frames = []
-    for group in groups:
-        paths = sorted(group["paths"])
-        file_schema = spark.read.parquet(paths[0]).schema
-        parts = [StructField(k, StringType(), True) for k in partition_keys if k not in file_schema.names]
-        full = StructType(file_schema.fields + parts)
-        frames.append(spark.read.schema(full).option("basePath", root).parquet(*paths))
-    return scan_union_by_name(frames)
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import from_arrow_schema
+
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .where(F.col("path").endswith(".parquet")).select(F.regexp_replace("path", "^file:/*", "/").alias("path")))
+    merged = pa.unify_schemas(file_schemas(files), promote_options="permissive")
+    stored = [f for f in merged if f.name not in partition_keys and (columns is None or f.name in columns)]
+    keys = [k for k in partition_keys if columns is None or k in columns]
+    schema = pa.schema(stored + [pa.field(k, pa.string()) for k in keys])
+
+    def rows(batches):
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            folders = dict(unquote(part).split("=", 1) for part in path.split("/")[:-1] if "=" in part)
+            file = open_parquet(path)
+            own = [f.name for f in stored if f.name in file.schema_arrow.names]
+            for batch in file.iter_batches(columns=own):
+                yield pa.RecordBatch.from_arrays(
+                    [batch[f.name].cast(f.type) if f.name in own else pa.nulls(batch.num_rows, f.type) for f in stored]
+                    + [pa.repeat(pa.scalar(folders.get(k), pa.string()), batch.num_rows) for k in keys], schema=schema)
+
+    return files.mapInArrow(rows, from_arrow_schema(schema))
 
 
 def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> list[str]:
