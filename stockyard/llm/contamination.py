@@ -95,8 +95,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def leave_out_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no item of the benchmark; columns stay as they are."""
-    found = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    found = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
+    return docs.alias("own").join(found.alias("found"), F.col("own.doc_id").eqNullSafe(F.col("found.doc_id")), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -110,10 +110,12 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     Documents of which nothing is left are dropped.
     """
     changed = (remove_repeated_passages(docs, window).where("n_removed > 0").dropDuplicates(["doc_id", "text_key"])
-               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("text").alias("_left")))
-    same_row = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_key"))
-    return (docs.join(changed, same_row, "left").withColumn("text", F.coalesce("_left", docs["text"]))
-            .where("_left is null or _left <> ''").select(*docs.columns))
+               .select("doc_id", "text_key", "text"))
+    same_row = F.col("own.doc_id").eqNullSafe(F.col("cut.doc_id")) & (
+        F.xxhash64(F.coalesce("own.text", F.lit(""))) == F.col("cut.text_key"))
+    text = F.coalesce("cut.text", "own.text").alias("text")
+    return (docs.alias("own").join(changed.alias("cut"), same_row, "left").where("cut.text is null or cut.text <> ''")
+            .select(*(text if c == "text" else F.col(f"own.`{c}`") for c in docs.columns)))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

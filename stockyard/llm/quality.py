@@ -15,8 +15,6 @@ from stockyard.sources.tables import read_table
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 # A line may stand in this many different documents of one host.
 LINE_LIMIT = 20
-# So many word windows, those with the smallest hashes, tell whether a text has content of its own.
-OWN_WINDOWS = 32
 # A document is rejected when more than this share of its words stood in removed lines.
 MAX_REMOVED_PERCENT = 50
 
@@ -75,37 +73,12 @@ def measured(docs: DataFrame) -> DataFrame:
 def frequent_lines(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """Lines that stand in more than ``limit`` different documents of their host: ``host``, ``line`` (its hash).
 
-    Equal texts are one document. Only lines in more than ``limit`` texts are looked at further. A text with content of its
-    own beside them counts as a document, however much of it is a template. In a near copy, the other lines are changed
-    versions of common ones and mostly hold the same word windows; such texts are counted by their smallest window hash,
-    or as one document if fewer than a quarter of them differ in it.
+    Documents with equal texts count once. Both counts combine before their shuffle, so a host or a line that most
+    documents share costs one row per task.
     """
-    texts = docs.select("host", F.xxhash64("text").alias("text_key"), "text")
-    held = (texts.select("host", "text_key", F.explode_outer(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-            .where("line <> 0").distinct())
-    common = held.groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > limit).drop("texts")
-    shared = held.join(common, ["host", "line"])
-    holders = texts.join(shared.groupBy("host", "text_key").agg(F.collect_set("line").alias("common")), ["host", "text_key"])
-
-    def line_windows(of_common: bool) -> Column:
-        chosen = F.filter(normal_lines(F.col("text")), lambda line: (line != "") & (
-            F.array_contains("common", line_hash(line)) == of_common))
-        return F.array_distinct(F.flatten(F.transform(chosen, lambda line: window_hashes(F.split(line, " "), 3, short=True))))
-
-    known = (holders.select("host", F.explode_outer(line_windows(True)).alias("window")).distinct()
-             .withColumn("known", F.lit(True)))
-    judged = (holders.select("host", "text_key", F.array_min(window_hashes(words(F.col("text")), 3, short=True)).alias("sketch"),
-                             F.explode_outer(F.slice(F.sort_array(line_windows(False)), 1, OWN_WINDOWS)).alias("window"))
-              .join(known, ["host", "window"], "left").groupBy("host", "text_key")
-              .agg(F.first("sketch").alias("sketch"), (2 * F.count("known") < F.count("window")).alias("own")))
-    copies = F.coalesce(F.sum(F.when(F.col("sketch").isNotNull(), F.col("texts"))), F.lit(0))
-    return (shared.join(judged, ["host", "text_key"])
-            .groupBy("host", "line", F.when(~F.col("own"), F.col("sketch")).alias("sketch")).agg(F.count("*").alias("texts"))
-            .groupBy("host", "line")
-            .agg(F.coalesce(F.sum(F.when(F.col("sketch").isNull(), F.col("texts"))), F.lit(0)).alias("different"),
-                 F.count("sketch").alias("sketches"), copies.alias("copies"))
-            .where(F.col("different") + F.when(4 * F.col("sketches") >= F.col("copies"), F.col("sketches")).otherwise(1) > limit)
-            .select("host", "line"))
+    return (docs.select("host", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
+            .where("line <> 0").distinct()
+            .groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > limit).select("host", "line"))
 
 
 def rate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -144,12 +117,14 @@ def rate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def keep_good_documents(docs: DataFrame, host_col: str = "source") -> DataFrame:
     """The documents that pass the rules, without the lines that too many documents share; columns stay as they are."""
     verdicts = (rate_documents(docs, host_col=host_col).where("kept").dropDuplicates(["doc_id", "text_key"])
-                .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("removed_lines").alias("_lines")))
-    kept = docs.join(verdicts, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")))
-    lines = F.arrays_zip(F.split("text", "\n").alias("line"), line_hashes(F.col("text")).alias("hash"))
-    left = F.transform(F.filter(lines, lambda x: ~F.array_contains("_lines", x["hash"])), lambda x: x["line"])
-    return (kept.withColumn("text", F.when(F.size("_lines") > 0, F.array_join(left, "\n")).otherwise(F.col("text")))
-            .select(*docs.columns))
+                .select("doc_id", "text_key", "removed_lines"))
+    same_row = F.col("own.doc_id").eqNullSafe(F.col("verdict.doc_id")) & (F.xxhash64("own.text") == F.col("verdict.text_key"))
+    removed, text = F.col("verdict.removed_lines"), F.col("own.text")
+    lines = F.arrays_zip(F.split(text, "\n").alias("line"), line_hashes(text).alias("hash"))
+    left = F.transform(F.filter(lines, lambda x: ~F.array_contains(removed, x["hash"])), lambda x: x["line"])
+    changed = F.when(F.size(removed) > 0, F.array_join(left, "\n")).otherwise(text).alias("text")
+    return (docs.alias("own").join(verdicts.alias("verdict"), same_row)
+            .select(*(changed if c == "text" else F.col(f"own.`{c}`") for c in docs.columns)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -201,8 +201,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = SH
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of similar ones, that with the smallest id; columns stay as they are."""
     firsts = (similar_documents(spark, docs, words_each, percent).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(firsts, docs["doc_id"] == F.col("_id"), "left_anti")
+              .select("doc_id").distinct())
+    return docs.alias("own").join(firsts.alias("copy"), F.col("own.doc_id") == F.col("copy.doc_id"), "left_anti")
 
 
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:

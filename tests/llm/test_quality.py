@@ -24,6 +24,21 @@ def measures(text: str | None) -> tuple[int, int, int, int, int, bool]:
             len(repeated), failed)
 
 
+def verdicts(docs: list[tuple[int, str | None, str | None]], limit: int = 20) -> dict[int, tuple[int, bool]]:
+    """Removed words and verdict of each document: lines in more than ``limit`` different texts of a host go."""
+    normal = lambda line: " ".join(re.sub("[0-9]", "0", line.lower()).split())
+    held: dict = {}
+    for _, text, host in docs:
+        for line in filter(None, map(normal, (text or "").split("\n"))):
+            held.setdefault((host or "", line), set()).add(text)
+    found = {}
+    for doc_id, text, host in docs:
+        removed = sum(len(x.split()) for x in map(normal, (text or "").split("\n")) if len(held.get((host or "", x), ())) > limit)
+        words, failed = measures(text)[0], measures(text)[-1]
+        found[doc_id] = (removed, not failed and 100 * removed <= 50 * words)
+    return found
+
+
 def check(rows, texts):
     assert len(rows) == len(texts)
     for r in rows:
@@ -58,35 +73,31 @@ def hosted(spark):
 
 
 def test_shared_lines_and_depleted_documents(hosted):
-    rows = {r.doc_id: r for r in rate_documents(hosted).collect()}
-    assert all(rows[i].kept and rows[i].n_removed_words == 4 for i in range(30))
-    assert not any(rows[1000 + i].kept for i in range(300))
-    assert all(rows[i].kept and rows[i].n_removed_words == 0 for i in [*range(200, 230), *range(300, 330)])
+    expected = verdicts([tuple(r) for r in hosted.collect()])
+    assert {r.doc_id: (r.n_removed_words, r.kept) for r in rate_documents(hosted).collect()} == expected
+    assert all(expected[i] == (4, True) for i in range(30)) and not any(expected[1000 + i][1] for i in range(300))
+    assert all(expected[i] == (0, True) for i in range(300, 330))
 
 
 def test_kept_documents_lose_shared_lines_only(hosted):
     texts = {r.doc_id: r.text for r in hosted.collect()}
-    kept = keep_good_documents(hosted)
-    assert kept.columns == hosted.columns
+    kept = keep_good_documents(hosted.withColumn("_id", hosted["doc_id"]))
+    assert kept.columns == [*hosted.columns, "_id"]
     rows = {r.doc_id: r.text for r in kept.collect()}
-    assert sorted(rows) == [*range(30), *range(200, 230), *range(300, 330)]
-    assert all(rows[i] == "\n".join(x for x in texts[i].split("\n") if "RESERVED" not in x) for i in rows)
-
-
-def in_lines(text: str) -> str:
-    own = text.split()
-    return "\n".join(" ".join(own[k:k + 20]) for k in range(0, len(own), 20))
-
-
-def test_lines_of_a_template_go_and_copies_do_not_hide_a_line(spark):
-    """40 documents are nine tenths template; 30 documents and 200 copies of one share a line; 300 are near copies."""
-    template, article = in_lines(prose(1, 360)), prose(2, 400).split()
-    rows = [(i, f"{template}\n{prose(100 + i, 40)}", "a") for i in range(40)]
-    rows += [(1000 + i, f"{prose(1000 + min(i, 30), 80)}\nPrinted on paper", "b") for i in range(230)]
-    near = [" ".join([*article[:i], f"changed{i}", *article[i + 1:]]) for i in range(300)]
-    rows += [(2000 + i, in_lines(text), "c") for i, text in enumerate(near)]
+    assert {*range(30), *range(300, 330)} <= set(rows) and not {*range(1000, 1300)} & set(rows)
+    assert all(rows[i] == "\n".join(x for x in texts[i].split("\n") if "RESERVED" not in x) for i in range(30))
+    repeated = keep_good_documents(hosted.where("doc_id in (300, 301)").union(hosted.where("doc_id = 300")))
+    assert sorted(r.doc_id for r in repeated.collect()) == [300, 300, 301]
+
+
+def test_pages_made_of_a_template_are_rejected(spark):
+    """100 pages hold four lines and a page number; 40 are nine tenths template; copies of one text count once."""
+    lines = lambda own, size: "\n".join(" ".join(own[k:k + size]) for k in range(0, len(own), size))
+    page, template = lines(prose(3, 80).split(), 20), lines(prose(1, 360).split(), 20)
+    rows = [(i, f"{page}\npage {i} {'x' * i}", "a") for i in range(100)]
+    rows += [(200 + i, f"{template}\n{prose(100 + i, 40)}", "a") for i in range(40)]
+    rows += [(1000 + i, f"{prose(1000 + min(i, 15), 80)}\nPrinted on paper", None) for i in range(230)]
     found = {r.doc_id: (r.n_removed_words, r.kept) for r in rate_documents(
         spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
-    assert {found[i] for i in range(40)} == {(360, False)}
-    assert {found[1000 + i] for i in range(230)} == {(3, True)}
-    assert {found[2000 + i] for i in range(300)} == {(0, True)}
+    assert found == verdicts(rows)
+    assert not any(found[i][1] for i in [*range(100), *range(200, 240)]) and found[1229] == (0, True)
