@@ -66,7 +66,8 @@ class Vocabulary:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {x: i for i, x in enumerate(self.special)}
+        # Special tokens are told from ordinary pieces, which never hold a space, by one at their end.
+        self.known: dict[str, int] = {f"{x} ": i for i, x in enumerate(self.special)}
         self.ids = np.array([*self.special.values()], dtype=np.int32)
         self.starts = np.arange(len(self.special) + 1)
 
@@ -75,7 +76,7 @@ class Vocabulary:
         found: list[str] = []
         for part in self.split.split(text) if "<|" in text else [text]:
             if part in self.special:
-                found.append(part)
+                found.append(f"{part} ")
             elif part:
                 # A capital sigma becomes the same small letter wherever it stands.
                 part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
@@ -175,7 +176,8 @@ def decode_tokens(encoded: DataFrame, path: str, id_col: str = "doc_id", ids_col
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = vocabulary(path).tokens.__getitem__
         for batch in batches:
-            texts = [" ".join(map(token, ids or ())) for ids in batch["ids"].to_pylist()]
+            # One text at a time: the ids of a whole batch would be large as Python numbers.
+            texts = [" ".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else "" for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                                              names=["doc_id", "ids", "text"])
 

@@ -66,8 +66,8 @@ def _automaton():
 
 
 def license_label(identifier: str) -> str:
-    """The family of a licence identifier: ``gpl`` for ``gpl-3.0-or-later``."""
-    return re.sub(r"-(clause|only|or-later)$|-?\d+(\.\d+)*(-.*)?\+?$", "", identifier) or identifier
+    """The family of a licence identifier: ``gpl`` for ``gpl-3.0-or-later``, ``cc0`` for ``cc0-1.0``."""
+    return re.sub(r"-(clause|only|or-later)$|(?<!\bcc)-?\d+(\.\d+)*(-.*)?\+?$", "", identifier) or identifier
 
 
 def postfix(expression: str) -> list[str]:

@@ -79,7 +79,10 @@ def pack_sequences(encoded: DataFrame, end_token: int, length: int = SEQUENCE_TO
             new = np.full(ends[-1], end_token, dtype=TOKEN)
             inside = np.ones(len(new), dtype=bool)
             inside[ends - 1] = False
-            new[inside] = ids.flatten().to_numpy()
+            own = ids.flatten().to_numpy()
+            if own.max(initial=0) > np.iinfo(TOKEN).max:
+                raise ValueError(f"token {own.max()} does not fit the {TOKEN.itemsize} bytes of a stored token")
+            new[inside] = own
             starts = np.concatenate([starts, len(tokens) + ends - sizes])
             docs = np.concatenate([docs, batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)])
             tokens = np.concatenate([tokens, new])
@@ -107,7 +110,7 @@ def write_training_order(spark: SparkSession, encoded: DataFrame, folder: str, e
     only when complete. ``folder`` must be reachable by all tasks through pyarrow's file systems (file, hdfs, s3, gs).
     """
     packed = f"{folder}/sequences"
-    pack_sequences(encoded, end_token, length).write.parquet(packed)
+    pack_sequences(encoded, end_token, length).write.option("compression", "zstd").parquet(packed)
     sequences = spark.read.parquet(packed)
     parts = {x["part"]: x["count"] for x in sequences.groupBy("part").count().collect()}  # one small row per task
     count = sum(parts.values())

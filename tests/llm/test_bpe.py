@@ -29,7 +29,7 @@ def test_digests_match_the_library(spark, data_root, library):
 
 
 def test_odd_texts(spark, odd_docs, no_docs, odd_texts, library):
-    more = ["a<|endoftext|>B <|startoftext|>", "don't I'LL 12345", "<|end", "aaaa" * 200]
+    more = ["a<|endoftext|>B <|startoftext|>", "don't I'LL 12345", "<|end", "aaaa" * 200, "a <|EndOfText|> b<|STARTOFTEXT|>"]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(enumerate(more), "doc_id bigint, text string"))
     texts = {**{100 - i: x for i, x in enumerate(odd_texts)}, **dict(enumerate(more))}
     rows = decode_tokens(encode_texts(docs, vocabulary_path()), vocabulary_path()).collect()

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from stockyard.llm.licenses import STANDARD_NOTICES, evaluate, license_report, postfix, scan_licenses, scan_text
+from stockyard.llm.licenses import license_label, STANDARD_NOTICES, evaluate, license_report, postfix, scan_licenses, scan_text
 
 
 def plain_search(text: str | None):
@@ -65,3 +65,8 @@ def test_odd_rows(odd_docs, no_docs, odd_texts):
     assert len(rows) == len(odd_texts)
     assert rows[100].n_words == rows[99].n_words == 0 and rows[100].notices == []
     assert scan_licenses(no_docs).collect() == []
+
+
+def test_families_of_identifiers():
+    families = {"cc0-1.0": "cc0", "gpl-3.0-or-later": "gpl", "cc-by-4.0": "cc-by", "apache-2.0": "apache", "bsd-3-clause": "bsd"}
+    assert {x: license_label(x) for x in families} == families
