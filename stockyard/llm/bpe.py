@@ -23,7 +23,7 @@ from stockyard.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Pieces of text whose ids a task remembers; beyond this number it starts afresh, so memory stays bounded.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 150_000
 SPACE = regex.compile(r"\s+")
 # str.split() also divides at these characters, which are not white space here.
 CONTROLS = "\x1c\x1d\x1e\x1f"
