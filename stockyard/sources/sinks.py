@@ -206,12 +206,6 @@ def date_partition_columns(date_col: str) -> list[Column]:
 QUARANTINE_COLUMNS = ("failed_expectation", "failed_column", "source", "quarantined_at")
 
 
-def append_distinct(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Union by column name, keeping fully identical rows once."""
-    combined = new if existing is None else existing.unionByName(new, allowMissingColumns=True)
-    return combined.dropDuplicates()
-
-
 def write_quarantine(bad: DataFrame, root: str, schema: StructType,
                      partition_cols: Sequence[str] = ("source", "ticker", "quarantine_date")) -> None:
     """Add rejected rows to the quarantine under source, ticker and date, keeping identical rows once.
