@@ -41,7 +41,7 @@ def anchor_places(anchors: np.ndarray, grams: np.ndarray, size: int, gram: int)
 def with_shared_anchors(texts: DataFrame, values: Callable, size: int, gram: int) -> DataFrame:
     """Adds ``shared``: those anchors of each text that occur at another place too; texts without any are left out.
 
-    ``texts`` has ``text_key``, ``size`` and ``text``. ``values(data, offsets)`` gives the hashed units of a slice and the
+    ``texts`` is the result of ``distinct_texts``. ``values(data, offsets)`` gives the hashed units of a slice and the
     row of each. Counting combines inside each task first, and the join back can be split where an anchor is very common.
     """
     def find(batches):
@@ -55,7 +55,7 @@ def with_shared_anchors(texts: DataFrame, values: Callable, size: int, gram: int
                 [part["text_key"], part["size"], pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[places].view(np.int64)))],
                 names=["text_key", "size", "anchors"])
 
-    places = (texts.select(*KEY, "text").mapInArrow(with_rows(find), "text_key bigint, size int, anchors array<bigint>")
+    places = (texts.mapInArrow(with_rows(find), "text_key bigint, size int, anchors array<bigint>")
               .select(*KEY, F.explode("anchors").alias("anchor")))
     repeated = places.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     shared = places.join(repeated, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("shared"))

@@ -13,10 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
+# Stands for a NULL id, so that such rows come last.
+LAST_ID = (1 << 63) - 1
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _INSIDE = np.ones(256, dtype=bool)
@@ -40,22 +42,41 @@ class Words:
     ends: np.ndarray
 
 
+def text_key(text: Column) -> list[Column]:
+    """The pair (``text_key``, ``size``) that stands for a text in joins; NULL counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(text).alias("text_key"), F.octet_length(text).alias("size")]
+
+
+def with_text_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` (``LAST_ID`` for NULL), ``text`` (empty for NULL), and the pair that stands for the text in joins."""
+    return docs.select(F.coalesce(F.col(id_col), F.lit(LAST_ID)).cast("long").alias("doc_id"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"), *text_key(F.col(text_col)))
+
+
 def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per different text: ``text_key``, ``size`` (bytes), ``text`` and ``first_id``, its smallest id.
+    """One row per different text: ``text_key``, ``size`` (bytes), ``first_id``, its smallest id, and ``text``.
 
-    Copies are combined before the shuffle, so a group of copies of any size costs one row per task. A NULL text
-    counts as empty; a text whose ids are all NULL gets the largest possible id.
+    Copies are combined before the shuffle, so a group of copies of any size costs one row per task. Callers that use the
+    result several times should use all of its columns each time: then the texts are shuffled once.
     """
     return (with_text_key(docs, id_col, text_col)
             .groupBy("text_key", "size")
             .agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text")))
 
 
-def with_text_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``text``, and the pair (``text_key``, ``size``) that stands for the text in joins."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.coalesce(F.col(id_col), F.lit((1 << 63) - 1)).cast("long").alias("doc_id"),
-                       text.alias("text"), F.xxhash64(text).alias("text_key"), F.octet_length(text).alias("size"))
+def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per different text: ``text_key``, ``size``, its smallest id ``first_id``, how many rows have that id
+    (``first_rows``), and all its ``rows``. Only keys are shuffled."""
+    return (with_text_key(docs, id_col, text_col).groupBy("text_key", "size", "doc_id").agg(F.count("*").alias("times"))
+            .groupBy("text_key", "size").agg(F.min("doc_id").alias("first_id"), F.min_by("times", "doc_id").alias("first_rows"),
+                                             F.sum("times").alias("rows")))
+
+
+def later_copies(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those ``rows`` (``doc_id``, ``text_key``, ``size`` and more) whose text a smaller id has, by their ``copy_groups``."""
+    several = groups.where("rows > first_rows").select("text_key", "size", "first_id")
+    return rows.join(several, ["text_key", "size"]).where("doc_id > first_id")
 
 
 def with_rows(function: Callable) -> Callable:

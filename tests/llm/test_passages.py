@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from stockyard.llm.passages import remove_repeated_passages, repeated_passages
+from stockyard.llm.passages import remove_repeated_passages, repeated_passages, without_repeated_passages
 from tests.llm.conftest import prose
 
 
@@ -51,3 +51,16 @@ def test_periodic_text_null_ids_and_repeated_rows(spark):
         if r.doc_id is not None:
             assert (r.n_words, r.n_removed, r.text) == expected[r.doc_id]
     assert sorted((r.n_words, r.n_removed) for r in found if r.doc_id is None) == [(0, 0), (21, 21)]
+
+
+def test_documents_keep_their_columns_and_untouched_layout(spark, odd_docs, no_docs, odd_texts):
+    expected = {}
+    for doc_id, (n_words, n_removed, text) in brute_force({100 - i: x for i, x in enumerate(odd_texts)}).items():
+        if n_removed == 0 or text:
+            expected[doc_id] = text if n_removed else odd_texts[100 - doc_id]
+    kept = without_repeated_passages(odd_docs)
+    assert kept.columns == odd_docs.columns
+    assert {r.doc_id: r.text for r in kept.collect()} == expected
+    assert {(r.doc_id, r.source, r.text_key) for r in kept.collect()} == {
+        (r.doc_id, r.source, r.text_key) for r in odd_docs.collect() if r.doc_id in expected}
+    assert without_repeated_passages(no_docs).collect() == []
