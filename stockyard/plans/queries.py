@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import marts, quality, ratios, reshape, staging
+from stockyard.operators import marts, peers, quality, ratios, reshape, sentiment, staging, stories, trends
 from stockyard.session import configure, new_work_dir
 from stockyard.sources.feeds import parse_news_feed as parse_feed_items
 from stockyard.sources.payloads import parse_company_payload as parse_payloads
@@ -116,6 +116,32 @@ def news_mart(spark: SparkSession, root: str) -> DataFrame:
     return _stored(marts.news_mart(stage_news(spark, root)), "mart_news")
 
 
+def price_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Moving averages, 52-week range and 52-week change behind every bar of the price chart."""
+    return trends.price_trends(staging.stage_prices(_t(spark, root, "price_bars")))
+
+
+def news_price_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """How the share price moved around each article."""
+    return trends.news_price_reaction(staging.stage_news(_t(spark, root, "news_items")),
+                                      staging.stage_prices(_t(spark, root, "price_bars")))
+
+
+def news_stories(spark: SparkSession, root: str) -> DataFrame:
+    """Articles grouped into stories, each with all companies concerned."""
+    return stories.news_stories(spark, stage_news(spark, root), new_work_dir(spark, "stories"))
+
+
+def news_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Every article rated as good, neutral or bad news for its company."""
+    return sentiment.rate_news(staging.stage_news(_t(spark, root, "news_items")))
+
+
+def peer_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Every company's valuation, profitability, debt, yield and growth beside its sector's."""
+    return peers.peer_comparison(marts.company_mart(company_metrics(spark, root)))
+
+
 SCREEN_SECTOR = "Technology"
 SCREEN_NAME_TERM = "vor"
 SCREEN_BUDGET = 50.0
