@@ -23,6 +23,8 @@ from stockyard.sources.tables import read_table
 SHINGLE_WORDS, PERCENT = 4, 85
 # So many of the most common shingles are ordered last. This steers how many pairs are compared, not which are found.
 COMMON_SHINGLES = 100_000
+# Tasks count so many shingles at once, or those of one slice of texts.
+COUNTED_AT_ONCE = 1 << 21
 STAR_ROUNDS = 1
 
 
@@ -49,13 +51,23 @@ def list_array(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def common_shingles(texts: DataFrame, words_each: int) -> np.ndarray:
-    """The shingles found in most texts, at most COMMON_SHINGLES; those seen once in a batch are not counted."""
+    """The shingles found in most texts, at most COMMON_SHINGLES; those a task sees once at a time are not counted."""
+    def tally(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(sets), return_counts=True)
+        often = times > 1
+        return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])],
+                                          names=["shingle", "times"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=1 << 23):
-            found, times = np.unique(np.concatenate(list(shingle_sets(part, words_each))), return_counts=True)
-            often = times > 1
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])],
-                                             names=["shingle", "times"])
+        sets, held = [], 0
+        for part in text_slices(batches):
+            sets += shingle_sets(part, words_each)
+            held += sum(map(len, sets[-part.num_rows:]))
+            if held >= COUNTED_AT_ONCE:
+                yield tally(sets)
+                sets, held = [], 0
+        if sets:
+            yield tally(sets)
 
     counted = texts.select("text").mapInArrow(with_rows(count), "shingle bigint, times bigint")
     top = (counted.groupBy("shingle").agg(F.sum("times").alias("times")).where("times > 8")
@@ -199,10 +211,23 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = SH
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of similar ones, that with the smallest id; columns stay as they are."""
-    firsts = (similar_documents(spark, docs, words_each, percent).where("doc_id <> component_id")
+    """One document of each group of similar ones, that with the smallest id; columns stay as they are.
+
+    Of rows that repeat both id and text, one stays. Different texts under one id go or stay together. Documents without
+    words or without an id have no copies.
+    """
+    copies = (similar_documents(spark, docs, words_each, percent).where("doc_id <> component_id")
               .select("doc_id").distinct())
-    return docs.alias("own").join(firsts.alias("copy"), F.col("own.doc_id") == F.col("copy.doc_id"), "left_anti")
+    kept = without_ids(docs, copies)
+    repeated = (docs.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1 and doc_id is not null")
+                .select("doc_id").distinct())
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_ids(kept, repeated).unionByName(once)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not among ``ids``; rows without one stay."""
+    return docs.alias("own").join(ids.alias("gone"), F.col("own.doc_id") == F.col("gone.doc_id"), "left_anti")
 
 
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -59,3 +59,13 @@ def test_odd_rows(spark, odd_docs, no_docs, odd_texts):
     assert similar_documents(spark, no_docs).collect() == []
     repeated = spark.createDataFrame([(None, "a b c d e"), (1, "a b c d e"), (1, "a b c d e")], "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in similar_documents(spark, repeated).collect()) == [(0, 0), (1, 1), (1, 1)]
+
+
+def test_repeated_rows_and_copies_leave_one_document(spark):
+    text, other = prose(1, 30), prose(2, 30)
+    rows = [(2, text, "a"), (2, text, "b"), (5, text, "c"), (3, None, "d"), (3, None, "e"), (None, other, "f"), (None, other, "g"),
+            (7, other, "h"), (7, "one two", "i")]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert kept.columns == ["doc_id", "text", "source"]
+    found = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert found == sorted([(2, text), (3, ""), (0, other), (0, other), (7, other), (7, "one two")])
