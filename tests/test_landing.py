@@ -92,3 +92,27 @@ def test_quarantine_append_keeps_identical_rows_once(spark):
     write_quarantine(second, root, first.schema)
     rows = sorted((r.ticker, r.value) for r in read_store(spark, root, first.schema).collect())
     assert rows == [("A", 1.0), ("B", 2.0)]
+
+
+def test_new_partitions_are_written_and_read_without_opening_files_through_spark(spark):
+    """Folder names, types and missing values are those of Spark's own writer and reader."""
+    from stockyard.sources.sinks import add_files, path_exists, read_store
+    from stockyard.sources.tables import read_small_files
+
+    schema = "value double, day date, seen timestamp, noted timestamp_ntz, ticker string, year int"
+    seen = dt.datetime(2026, 1, 2, 3, 4, 5, 678)
+    # Made-up tickers with characters that folder names can't hold as they are.
+    rows = spark.createDataFrame([(1.0, dt.date(2026, 1, 2), seen, seen, "A/B=%", 2025), (None, None, None, None, "A/B=%", 2025),
+                                  (float("nan"), None, seen, None, "0050", 2026), (2.0, None, None, seen, None, None)], schema)
+    root = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    rows.write.partitionBy("ticker", "year").parquet(f"{root}/spark")
+    add_files(rows.limit(0), 0, f"{root}/none", ["ticker", "year"])
+    assert not path_exists(spark, f"{root}/none")
+    add_files(rows, 1, f"{root}/added", ["ticker", "year"])
+    expected = normalized(rows.collect())
+    for store in ("spark", "added"):
+        assert normalized(read_store(spark, f"{root}/{store}", rows.schema).select(*rows.columns).collect()) == expected
+        assert normalized(read_small_files(spark, f"{root}/{store}", rows.schema).collect()) == expected
+    folders = [{r.path.split("/", 1)[1].rsplit("/", 1)[0] for r in list_files(spark, f"{root}/{store}").collect()
+                if r.path.endswith(".parquet")} for store in ("spark", "added")]
+    assert folders[0] == folders[1]
