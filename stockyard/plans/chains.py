@@ -38,7 +38,7 @@ from stockyard.sources.sinks import (
 )
 from stockyard.sources.tables import register_bronze_views
 
-# The chains keep their raw stores in the day layout: one folder per calendar day for all tickers.
+# The chains keep their raw stores in the day layout: one folder per calendar day, or statement and year, for all tickers.
 STORE_LAYOUT = "day"
 
 
@@ -55,7 +55,7 @@ def check_layout(run: ChainRun, store: str, dataset: str) -> None:
     if not path_exists(run.spark, store):
         run.add("audit", dataset, 0, "first run")
         return
-    keys = landing.LAYOUTS[STORE_LAYOUT] if dataset != "financials" else landing.STATEMENT_PARTITIONS
+    keys = (landing.LAYOUTS if dataset != "financials" else landing.STATEMENT_LAYOUTS)[STORE_LAYOUT]
     violations = misplaced_files(run.spark, store, keys).count()
     run.add("audit", dataset, violations, "blocked" if violations else "ok")
     if violations:
@@ -197,7 +197,7 @@ def run_financials(spark: SparkSession, warehouse: str, wide: DataFrame, landed_
     def financials() -> None:
         if not path_exists(spark, store):
             seed = landing.restrict_to_universe(landed_lines, universe).select(*(f.name for f in landing.STATEMENT_STORE.fields))
-            write_partitions(seed, store, landing.STATEMENT_PARTITIONS)
+            write_partitions(seed, store, landing.STATEMENT_LAYOUTS[STORE_LAYOUT])
             run.add("land", "financials", None, "earlier statements seeded")
         check_layout(run, store, "financials")
         long = reshape.unpivot_statement(wide)
@@ -208,7 +208,7 @@ def run_financials(spark: SparkSession, warehouse: str, wide: DataFrame, landed_
         quarantine(run, stale.withColumn("quarantine_date", F.lit(as_of)), qroot, "sec_edgar freshness")
         bad = quality.statement_bad_rows(quality.fresh_batch_rows(configured, freshness, ["ticker"]), quarantined_at)
         quarantine(run, bad.withColumn("quarantine_date", F.lit(as_of)), qroot, "sec_edgar")
-        landing.land_statements(long, universe, wide, store, as_of)
+        landing.land_statements(long, universe, wide, store, as_of, STORE_LAYOUT)
         run.add("land", "financials", None, "passing statements landed by ticker, statement and year")
         publish(run, bronze, "financials", landing.STATEMENT_STORE)
         landed = landing.read_landed_statements(spark, store)

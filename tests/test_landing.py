@@ -76,6 +76,20 @@ def test_statements_land_only_passing_fresh_statements(spark):
     assert out == [("A", "cash"), ("A", "income")]
 
 
+def test_statements_of_other_tickers_stay_in_a_shared_folder(spark):
+    schema = ("ticker string, statement string, label string, depth int, is_abstract boolean, is_total boolean, "
+              "section string, confidence double, q4_2025_09_27 double, fetched_at timestamp")
+    wide = lambda *rows: spark.createDataFrame(
+        [(t, "income", label, 1, False, True, None, 0.9, value, ts(1)) for t, label, value in rows], schema)
+    universe = spark.createDataFrame([("A",), ("B",)], "ticker string")
+    root = tempfile.mkdtemp(prefix="land-", dir="/tmp") + "/financials"
+    for rows in (wide(("A", "Revenue", 1.0), ("A", "Tax", 2.0), ("B", "Revenue", 3.0)), wide(("A", "Revenue", 4.0))):
+        landing.land_statements(reshape.unpivot_statement(rows), universe, rows, root, dt.date(2026, 1, 2), "day")
+    stored = sorted((r.ticker, r.label, r.value) for r in landing.read_landed_statements(spark, root).collect())
+    assert stored == [("A", "Revenue", 4.0), ("B", "Revenue", 3.0)]
+    assert not [r for r in list_files(spark, root).collect() if "ticker=" in r.path]
+
+
 def test_quarantine_append_keeps_identical_rows_once(spark):
     from stockyard.sources.sinks import path_exists, read_store, write_quarantine
 
