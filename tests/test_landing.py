@@ -130,3 +130,26 @@ def test_new_partitions_are_written_and_read_without_opening_files_through_spark
     folders = [{r.path.split("/", 1)[1].rsplit("/", 1)[0] for r in list_files(spark, f"{root}/{store}").collect()
                 if r.path.endswith(".parquet")} for store in ("spark", "added")]
     assert folders[0] == folders[1]
+
+
+def test_folders_in_a_store_are_read_alone(spark):
+    from stockyard.sources.sinks import add_files, partition_folders
+    from stockyard.sources.tables import read_small_files
+
+    rows = spark.createDataFrame([(1, "s", "A"), (2, "s", "B"), (3, "t", "A"), (4, "s", None)], "value int, source string, ticker string")
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    add_files(rows, 1, root, ["source", "ticker"])
+    wanted = spark.createDataFrame([("s", "B"), ("s", None), ("u", "A")], "source string, ticker string")
+    found = read_small_files(spark, root, rows.schema, partition_folders(wanted, root, ["source", "ticker"]))
+    assert sorted(r.value for r in found.collect()) == [2, 4]
+    assert sorted(r.value for r in read_small_files(spark, root, rows.schema).collect()) == [1, 2, 3, 4]
+
+
+def test_quarantine_without_rejects_is_empty(spark):
+    from stockyard.plans.loads import quarantine_append_distinct
+
+    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    schema = "ticker string, trade_date date, open double, high double, low double, close double, volume bigint, " \
+             "dividends double, stock_splits double, fetched_at timestamp"
+    spark.createDataFrame([], schema).write.parquet(f"{root}/price_bars.parquet")
+    assert quarantine_append_distinct(spark, root).collect() == []
