@@ -145,6 +145,18 @@ def test_folders_in_a_store_are_read_alone(spark):
     assert sorted(r.value for r in read_small_files(spark, root, rows.schema).collect()) == [1, 2, 3, 4]
 
 
+def test_large_day_folders_are_dealt_out_to_several_writing_tasks(spark):
+    from pathlib import Path
+
+    from stockyard.sources.sinks import add_files
+
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    add_files(spark.range(640).selectExpr("id", "cast(id % 64 as string) day"), 64 << 20, root, ["day"])
+    files = [path.name for path in Path(root).rglob("part-*.parquet")]
+    assert len(set(files)) == 4
+    assert len(files) <= 64 + 3
+
+
 def test_quarantine_without_rejects_is_empty(spark):
     from stockyard.plans.loads import quarantine_append_distinct
 
