@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,13 @@ from stockyard.sources.tables import read_table
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Pieces of text whose ids a task remembers; beyond this number it starts afresh, so memory stays bounded.
 REMEMBERED_PIECES = 150_000
-SPACE = regex.compile(r"\s+")
-# str.split() also divides at these characters, which are not white space here.
-CONTROLS = "\x1c\x1d\x1e\x1f"
+WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# Stands before special tokens, to tell them from ordinary pieces, which never hold a capital letter of ASCII.
+MARK = "S"
+# So many words are merged together: their arrays fit a core's cache.
+MERGED_WORDS = 8192
+# Above every merge rank.
+UNMERGED = 1 << 30
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -41,6 +47,14 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(other)) for b in range(256)]
 
 
+def folded(text: str) -> str:
+    """The text in composed form and lower case, with no white space but that of ASCII."""
+    if text.isascii():
+        return text.lower()
+    # A capital sigma becomes the same small letter wherever it stands.
+    return WIDE_SPACE.sub(" ", unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+
+
 class Vocabulary:
     """Tokens and merge ranks of a vocabulary file, and the words encoded so far."""
 
@@ -61,88 +75,100 @@ class Vocabulary:
         self.ranks = np.argsort(keys)
         self.keys = keys[self.ranks]
         self.merged = np.array([ids[a + b] for a, b in pairs])
+        # Ranks of all pairs of bytes, inside a word and at its end.
+        left, right = np.divmod(np.arange(1 << 16), 256)
+        self.byte_ranks, self.last_ranks = (self.key_ranks(self.inner[left] * len(self.tokens) + x[right])
+                                            for x in (self.inner, self.final))
         self.word = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.forget()
 
     def forget(self) -> None:
-        # Special tokens are told from ordinary pieces, which never hold a space, by one at their end.
-        self.known: dict[str, int] = {f"{x} ": i for i, x in enumerate(self.special)}
+        self.known: dict[str, int] = {MARK + x: i for i, x in enumerate(self.special)}
         self.ids = np.array([*self.special.values()], dtype=np.int32)
         self.starts = np.arange(len(self.special) + 1)
 
-    def pieces(self, text: str) -> list[str]:
-        """The text between white space in composed form and lower case; special tokens stand alone."""
-        found: list[str] = []
-        for part in self.split.split(text) if "<|" in text else [text]:
-            if part in self.special:
-                found.append(f"{part} ")
-            elif part:
-                # A capital sigma becomes the same small letter wherever it stands.
-                part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
-                found += SPACE.split(part) if any(x in part for x in CONTROLS) else part.split()
-        return found
+    def prepared(self, text: str) -> str:
+        """The folded text; special tokens in it stand alone and carry a mark."""
+        if "<|" not in text:
+            return folded(text)
+        return " ".join(MARK + x if x in self.special else folded(x) for x in self.split.split(text))
+
+    def key_ranks(self, keys: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of symbols; UNMERGED for pairs that don't merge."""
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.ranks[place], UNMERGED)
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in a row, and where each word's ids begin."""
         coded = [x.encode("utf-8", "replace") for x in words]
         sizes = np.array([len(x) for x in coded])
-        data = np.frombuffer(b"".join(coded), dtype=np.uint8)
+        # A last symbol of no word stands behind the others, so that each has a neighbour.
+        data = np.frombuffer(b"".join(coded) + b" ", dtype=np.uint8)
         symbols = self.inner[data]
         last = np.cumsum(sizes) - 1
         symbols[last] = self.final[data[last]]
-        owner = np.repeat(np.arange(len(words)), sizes)
+        owner = np.repeat(np.arange(len(words) + 1), np.append(sizes, 1))
+        ranks = np.full(len(data), UNMERGED)
+        ranks[:-1] = self.byte_ranks[data[:-1].astype(np.int32) << 8 | data[1:]]
+        ranks[last[sizes > 1] - 1] = self.last_ranks[data[last[sizes > 1] - 1].astype(np.int32) << 8 | data[last[sizes > 1]]]
+        ranks[last] = UNMERGED
         finished, owners = [], []
-        while len(symbols):
-            key = symbols[:-1] * len(self.tokens) + symbols[1:]
-            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            mergeable = (self.keys[place] == key) & (owner[:-1] == owner[1:])
+        while len(symbols) > 1:
             # Rank first, then position: the leftmost pair of the lowest rank.
-            order = np.full(len(symbols), np.iinfo(np.int64).max)
-            at = np.flatnonzero(mergeable)
-            order[at] = self.ranks[place[at]] << 32 | at
             first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-            best = np.minimum.reduceat(order, first)
-            active = best < np.iinfo(np.int64).max
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), first)
+            active = best < UNMERGED << 32
             done = np.repeat(~active, np.diff(np.append(first, len(owner))))
+            done[-1] = False
             finished.append(symbols[done])
             owners.append(owner[done])
             chosen = best[active]
-            symbols[chosen & 0xFFFFFFFF] = self.merged[chosen >> 32]
-            done[(chosen & 0xFFFFFFFF) + 1] = True
-            symbols, owner = symbols[~done], owner[~done]
+            at = chosen & 0xFFFFFFFF
+            symbols[at] = self.merged[chosen >> 32]
+            done[at + 1] = True
+            at = (np.cumsum(~done) - 1)[at]
+            symbols, owner, ranks = symbols[~done], owner[~done], ranks[~done]
+            # Only pairs with a merged symbol have changed.
+            if len(at):
+                at = np.concatenate([at, at[at > 0] - 1])
+                ranks[at] = UNMERGED
+                at = at[owner[at] == owner[at + 1]]
+                ranks[at] = self.key_ranks(symbols[at] * len(self.tokens) + symbols[at + 1])
         symbols, owner = np.concatenate(finished), np.concatenate(owners)
         order = np.argsort(owner, kind="stable")
         return symbols[order].astype(np.int32), np.searchsorted(owner[order], np.arange(len(words) + 1))
 
     def learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces; each may hold several words, which are merged apart."""
-        words, ends = [], [0]
-        for piece in pieces:
-            words += self.word.findall(piece)
-            ends.append(len(words))
-        ids, starts = self.merge(words) if words else (np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64))
+        words = self.word.findall(" ".join(pieces))
+        sizes, held = np.cumsum([0, *map(len, pieces)]), np.cumsum([0, *map(len, words)])
+        ends = np.searchsorted(held, sizes)
+        if held[-1] != sizes[-1]:  # the pattern leaves characters out
+            found = [self.word.findall(x) for x in pieces]
+            words, ends = [x for own in found for x in own], np.cumsum([0, *map(len, found)])
+        merged = [self.merge(words[i:i + MERGED_WORDS]) for i in range(0, len(words), MERGED_WORDS)]
+        ids = np.concatenate([np.zeros(0, dtype=np.int32), *(x for x, _ in merged)])
+        starts = np.cumsum(np.concatenate([[0], *(np.diff(x) for _, x in merged)]))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.ids = np.concatenate([self.ids, ids])
         self.starts = np.concatenate([self.starts, self.starts[-1] + starts[ends[1:]]])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and where each text's ids begin."""
-        pieces: list[str] = []
-        ends = [0]
-        for text in texts:
-            pieces += self.pieces(text or "")
-            ends.append(len(pieces))
+        pieces = pc.ascii_split_whitespace(pa.array([self.prepared(x or "") for x in texts], pa.string()))
+        found = pieces.values.dictionary_encode()
+        different = found.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED_PIECES:
             self.forget()
-        if new := list(set(pieces).difference(self.known)):
+        if new := [x for x in different if x not in self.known]:
             self.learn(new)
-        codes = np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        codes = np.array([self.known[x] for x in different], dtype=np.int64)[found.indices.to_numpy()]
         starts = self.starts[codes]
         sizes = self.starts[codes + 1] - starts
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(starts - before[:-1], sizes) + np.arange(before[-1])]
-        return ids, before[ends]
+        return ids, before[pieces.offsets.to_numpy()]
 
 
 @lru_cache(maxsize=1)

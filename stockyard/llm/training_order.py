@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ SHARD_SEQUENCES = 4096
 ROUNDS = 6
 TOKEN = np.dtype("<u2")
 ORDER_KEY = 20240607
+SHARES = "shard int, slots array<bigint>, tokens binary, doc_ids array<array<bigint>>"
 
 
 def feistel_slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -100,6 +102,22 @@ def pack_sequences(encoded: DataFrame, end_token: int, length: int = SEQUENCE_TO
     return rows.mapInArrow(with_rows(pack), "part int, number bigint, tokens binary, doc_ids array<bigint>")
 
 
+def shard_shares(slots: np.ndarray, tokens: pa.Array, doc_ids: pa.Array, shard_sequences: int) -> pa.RecordBatch:
+    """One row per shard with the sequences that go into it, in the order of their slots.
+
+    Their tokens are compressed together, as texts of one source repeat each other's phrases.
+    """
+    order = np.argsort(slots)
+    slots, records = slots[order], tokens.take(pa.array(order)).to_pylist()
+    shards = slots // shard_sequences
+    cuts = np.flatnonzero(np.concatenate([[True], shards[1:] != shards[:-1], [True]]))
+    ends = pa.array(cuts.astype(np.int32))
+    packed = [pa.compress(b"".join(records[a:b]), "zstd", asbytes=True) for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shards[cuts[:-1]].astype(np.int32)), pa.ListArray.from_arrays(ends, pa.array(slots)), pa.array(packed, pa.binary()),
+         pa.ListArray.from_arrays(ends, doc_ids.take(pa.array(order)))], names=["shard", "slots", "tokens", "doc_ids"])
+
+
 def write_training_order(spark: SparkSession, encoded: DataFrame, folder: str, end_token: int, key: int = ORDER_KEY,
                          length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Write ``encoded`` (``doc_id``, ``ids``) to ``folder`` as files ``shard-000000.bin`` and so on.
@@ -122,36 +140,32 @@ def write_training_order(spark: SparkSession, encoded: DataFrame, folder: str, e
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = np.array([before[x] for x in batch["part"].to_pylist()]) + batch["number"].to_numpy()
-            slots = feistel_slots(numbers, count, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array((slots // shard_sequences).astype(np.int32)),
-                                              batch["tokens"], batch["doc_ids"]],
-                                             names=["slot", "shard", "tokens", "doc_ids"])
+            yield shard_shares(feistel_slots(numbers, count, key), batch["tokens"], batch["doc_ids"], shard_sequences)
+
+    stride = length * TOKEN.itemsize
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, inner = pafs.FileSystem.from_uri(file_uri(folder))
-        shard, out, draft = None, None, ""
-
-        def finish() -> None:
-            if out is not None:
-                out.close()
-                files.move(draft, f"{inner}/shard-{shard:06d}.bin")
-
-        for batch in batches:
-            shards, tokens = batch["shard"].to_numpy(), batch["tokens"].to_pylist()
-            for own, record in zip(shards.tolist(), tokens):
-                if own != shard:
-                    finish()
-                    shard, draft = own, f"{inner}/.{uuid.uuid4().hex}"
-                    out = files.open_output_stream(draft)
-                out.write(record)
-            place = batch["slot"].to_numpy() % shard_sequences * (length * TOKEN.itemsize)
-            yield pa.RecordBatch.from_arrays([batch["slot"], batch["shard"], pa.array(place), batch["doc_ids"]],
-                                             names=["slot", "shard", "position", "doc_ids"])
-        finish()
+        rows = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+        for shard, shares in groupby(rows, key=lambda row: row["shard"][0].as_py()):
+            shares = pa.Table.from_batches(shares).combine_chunks()
+            slots = shares["slots"].combine_chunks().flatten().to_numpy()
+            records = np.concatenate([
+                np.frombuffer(pa.decompress(x, len(own) * stride, "zstd"), dtype=np.uint8).reshape(-1, stride)
+                for x, own in zip(shares["tokens"].to_pylist(), shares["slots"])])
+            order = np.argsort(slots)
+            draft = f"{inner}/.{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as out:
+                out.write(records[order].tobytes())
+            files.move(draft, f"{inner}/shard-{shard:06d}.bin")
+            slots = slots[order]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slots), pa.array(np.full(len(slots), shard, dtype=np.int32)), pa.array(slots % shard_sequences * stride),
+                 shares["doc_ids"].combine_chunks().flatten().take(pa.array(order))], names=["slot", "shard", "position", "doc_ids"])
 
     index = f"{folder}/index"
-    (sequences.mapInArrow(with_rows(number), "slot bigint, shard int, tokens binary, doc_ids array<bigint>")
-     .repartitionById(-(-count // shard_sequences), F.col("shard")).sortWithinPartitions("slot")
+    (sequences.mapInArrow(with_rows(number), SHARES)
+     .repartitionById(-(-count // shard_sequences), F.col("shard")).sortWithinPartitions("shard")
      .mapInArrow(with_rows(write), "slot bigint, shard int, position bigint, doc_ids array<bigint>")
      .write.parquet(index))
     return spark.read.parquet(index)

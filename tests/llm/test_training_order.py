@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stockyard.llm.training_order import feistel_slots, read_slots, write_training_order
+from stockyard.llm.training_order import feistel_slots, read_slots, shard_shares, write_training_order
 from stockyard.session import new_work_dir
 
 
@@ -39,3 +40,13 @@ def test_files_hold_all_tokens(spark):
 def test_no_tokens(spark):
     empty = spark.createDataFrame([(1, []), (2, None)], "doc_id bigint, ids array<int>")
     assert write_training_order(spark, empty, new_work_dir(spark, "order-test"), 0).collect() == []
+
+
+def test_sequences_of_a_shard_travel_together_and_small():
+    phrase = np.random.default_rng(3).integers(0, 50_000, 1024).astype("<u2").tobytes()
+    slots = np.random.default_rng(4).permutation(60)
+    shares = shard_shares(slots, pa.array([phrase] * 60), pa.array([[int(x)] for x in slots]), 20)
+    assert shares["shard"].to_pylist() == [0, 1, 2]
+    assert shares["slots"].to_pylist() == [list(range(a, a + 20)) for a in (0, 20, 40)]
+    assert shares["doc_ids"].to_pylist() == [[[x] for x in own] for own in shares["slots"].to_pylist()]
+    assert sum(map(len, shares["tokens"].to_pylist())) < 60 * len(phrase) / 5
