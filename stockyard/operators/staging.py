@@ -7,6 +7,8 @@ so that a full build and any sequence of incremental loads pick the same row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +124,21 @@ def stage_news(items: DataFrame) -> DataFrame:
     return rename_news(latest_articles(news_keyed(items)))
 
 
+def stage_news_after(items: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    """The rows of ``stage_news`` published after ``mark``; all of them without one.
+
+    An older copy that arrived later keeps an article out. Of older copies only keys and arrival times are shuffled.
+    """
+    if mark is None:
+        return stage_news(items)
+    keyed, later = news_keyed(items), F.col("published").cast("timestamp_ntz") > F.lit(mark).cast("timestamp_ntz")
+    older = (keyed.where(~later).groupBy(F.col("ticker").alias("__ticker"), F.col("article_id").alias("__article"))
+             .agg(F.max("fetched_at").alias("__arrived")))
+    overtaken = (F.col("ticker").eqNullSafe(F.col("__ticker")) & (F.col("article_id") == F.col("__article"))
+                 & F.col("__arrived").isNotNull() & F.coalesce(F.col("__arrived") > F.col("fetched_at"), F.lit(True)))
+    return rename_news(latest_articles(keyed.where(later)).join(older, overtaken, "left_anti"))
+
+
 # Margins, returns and growth arrive as fractions and are staged as percentages; debt-to-equity and dividend
 # yield are already percentages.
 PERCENT_COLUMNS = ("profit_margin", "return_on_equity", "return_on_assets", "revenue_growth", "earnings_growth")

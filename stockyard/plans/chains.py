@@ -271,9 +271,9 @@ def run_news(spark: SparkSession, warehouse: str, feeds: DataFrame, landed_items
         stale = quality.news_freshness(fetched, per_fetch=True).where(F.col("stale"))
         run.add("freshness", "rss_news", stale.count(), "stale fetch batches")
         publish(run, bronze, "news", landing.NEWS_STORE)
-        # An article's newest copy may lie in any day folder, so all of them are staged.
+        # An article's newest copy may lie in any day folder, so all of them are read.
         landed = landing.read_landed_news(spark, store).withColumn("source", F.lit(None).cast("string"))
-        load_incremental(run, lambda mark: staging.stage_news(landed), staged_path, "published_at", keys,
+        load_incremental(run, lambda mark: staging.stage_news_after(landed, mark), staged_path, "published_at", keys,
                          _month("published_at"), "stg_news", keys_may_move=True)
 
     audit_raw_tree(run, raw_files, ("news",))

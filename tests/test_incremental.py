@@ -147,3 +147,22 @@ def test_repeated_history_run_replaces_its_version(spark):
     later = extend_history(spark, root, staged(8, ("B", "Beta", "Energy")), day(8))
     assert versions(later) == [("A", "Alpha", "Tech", 5, None), ("B", "Beta", None, 5, 8), ("B", "Beta", "Energy", 8, None),
                                ("C", "Gamma", "Tech", 6, None)]
+
+
+def test_news_after_a_mark_moves_only_keys_of_older_copies(spark, tmp_path):
+    rows = [("A", "1", "2025-01-05", "2025-01-05"), ("A", "1", "2025-01-01", "2025-01-09"),  # an older copy arrived last
+            ("A", "2", "2025-01-05", "2025-01-06"), ("A", "2", "2025-01-01", "2025-01-06"),  # arrived together
+            (None, "3", "2025-01-05", "2025-01-05"), (None, "3", "2025-01-01", "2025-01-09"),
+            (None, "4", "2025-01-06", None), ("B", "4", "2025-01-06", None), ("B", "4", "2025-01-01", None),
+            ("B", "5", "2025-01-06", None), ("B", "5", "2025-01-01", "2025-01-02"), ("B", "6", "2025-01-03", "2025-01-03"),
+            ("B", None, "2025-01-06", "2025-01-06"), ("B", "7", None, "2025-01-06")]
+    texts = spark.createDataFrame(rows, "ticker string, id string, published string, fetched_at string")
+    texts.selectExpr("ticker", "id", "id || published AS title", "'link' AS link", "'long text' AS summary",
+                     "timestamp(published) AS published", "timestamp(fetched_at) AS fetched_at").write.parquet(f"{tmp_path}/news")
+    items, mark = spark.read.parquet(f"{tmp_path}/news"), dt.datetime(2025, 1, 3)
+    found = staging.stage_news_after(items, mark)
+    expected = staging.stage_news(items).where(F.col("published_at") > F.lit(mark).cast("timestamp_ntz"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
+    assert staging.stage_news_after(items, None).count() == staging.stage_news(items).count()
+    scans = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in x]
+    assert {"summary" in x.split("ReadSchema")[1] for x in scans} == {False, True}
