@@ -1,9 +1,8 @@
-"""Group documents whose word shingles are nearly the same, with a prefix join over groups.
+"""Group documents whose word shingles are nearly the same, with a prefix join.
 
-Two sets with a Jaccard similarity of t share a shingle among the first few of each, whatever the order. Documents with
-the same size and the same first shingles form one group; groups that share none of them need no comparison. Members of
-the remaining groups are compared exactly. Only what joins different components is compared: once documents are linked
-through others, further links between them change nothing.
+Two sets with a Jaccard similarity of t share a shingle among the first few of each, whatever the order. Documents that
+share none of them need no comparison; the others are compared exactly. Only what joins different components is compared:
+once documents are linked through others, further links between them change nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.texts import (find_words, mixed, text_bytes, text_slices, window_hashes, with_rows, word_hashes)
@@ -129,20 +128,13 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = SH
 
     # One document stands for all with the same set.
     (described.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "print")
-     .agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix")).write.parquet(f"{folder}/sets"))
+     .agg(F.min("doc_id").alias("node")).write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
-    # Groups: the same size and the same prefix. The smallest node names the group.
-    members = sets.select("node", "n_shingles", F.xxhash64("prefix").alias("prefix_key"), "prefix")
-    (members.groupBy("n_shingles", "prefix_key")
-     .agg(F.min("node").alias("group"), F.first("prefix").alias("prefix"), F.count("*").alias("size"))
-     .write.parquet(f"{folder}/groups"))
-    groups = spark.read.parquet(f"{folder}/groups")
-    postings = groups.select("group", "n_shingles", "size", F.explode("prefix").alias("shingle"))
-    wanted = postings.groupBy("shingle").agg(F.sum("size").alias("times")).where("times > 1").select("shingle")
-    (postings.join(wanted, "shingle")
-     .join(members.select(F.xxhash64("prefix").alias("own_key"), "node", F.col("n_shingles").alias("own_size")).join(
-         groups.select(F.col("group").alias("own_group"), F.col("n_shingles").alias("own_size"),
-                       F.col("prefix_key").alias("own_key")), ["own_key", "own_size"]), F.col("group") == F.col("own_group"))
+    # First shingles are most of what is moved here, so they are shuffled once; those of one set only are left out.
+    same = Window.partitionBy("shingle")
+    (described.withColumn("node", F.col("doc_id")).join(sets, ["node", "n_shingles", "print"], "left_semi")
+     .select("node", "n_shingles", F.explode("prefix").alias("shingle"))
+     .withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same)).where("low < high")
      .select("shingle", "node", "n_shingles").write.parquet(f"{folder}/postings"))
     postings = spark.read.parquet(f"{folder}/postings")
 

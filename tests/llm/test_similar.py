@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+from stockyard.llm import similar
 from stockyard.llm.similar import keep_one_of_each, similar_documents
 from tests.llm.conftest import prose
 
@@ -54,6 +55,14 @@ def test_chains_of_near_copies_and_shared_passages(spark):
     assert keep_one_of_each(spark, docs).count() < len(texts)
 
 
+def test_first_shingles_are_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similar, "new_work_dir", lambda *_: str(tmp_path))
+    texts = {i: " ".join(f"w{i}x{j}" for j in range(2000)) for i in range(200)}
+    check(similar_documents(spark, spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect(), texts)
+    stored = {x.name: sum(f.stat().st_size for f in x.rglob("*.parquet")) for x in tmp_path.iterdir()}
+    assert sum(stored.values()) < 1.5 * stored["described"]
+
+
 def test_odd_rows(spark, odd_docs, no_docs, odd_texts):
     check(similar_documents(spark, odd_docs).collect(), {100 - i: x for i, x in enumerate(odd_texts)})
     assert similar_documents(spark, no_docs).collect() == []
